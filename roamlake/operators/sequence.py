@@ -19,12 +19,11 @@ from pyspark.sql import functions as F
 # Rows per (key, time block) aimed at; a task sorts about this many rows per block.
 DEFAULT_BLOCK_ROWS = 1_000_000
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def epoch_micros(ts) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a ``timestamp_ntz`` column."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MICROSECOND", _EPOCH, ts)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, ts)
 
 
 def with_blocks(df: DataFrame, key: str, ts: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
