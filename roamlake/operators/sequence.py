@@ -29,23 +29,26 @@ def epoch_micros(ts) -> Column:
 def with_blocks(df: DataFrame, key: str, ts: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Add ``_blk``: a time block number, increasing with ``ts`` within each key.
 
-    Rows with equal ``ts`` always share a block, so ordering within blocks by
-    (ts, tie-breaker) and then by block gives the key's full order.
+    Keys with at most ``block_rows`` rows keep block 0.  Only keys above it
+    (at most total rows / ``block_rows`` of them, so a bounded table) get
+    their time span cut into equal blocks; that small table is broadcast, so
+    the rows are never shuffled by key just to number blocks.  Rows with
+    equal ``ts`` always share a block, so ordering within blocks by (ts,
+    tie-breaker) and then by block gives the key's full order.
     """
     us = epoch_micros(ts)
     stats = df.groupBy(key).agg(
         F.count("*").alias("_n"), F.min(us).alias("_t0"), F.max(us).alias("_t1")
     )
-    nblk = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows)))
-    stats = stats.select(
+    nblk = F.ceil(F.col("_n") / F.lit(block_rows))
+    hot = stats.filter(F.col("_n") > block_rows).select(
         key,
         "_t0",
         (F.floor((F.col("_t1") - F.col("_t0")) / nblk) + 1).cast("long").alias("_len"),
     )
-    out = df.join(stats, key)
-    return out.withColumn("_blk", F.floor((us - F.col("_t0")) / F.col("_len")).cast("long")).drop(
-        "_t0", "_len"
-    )
+    out = df.join(F.broadcast(hot), key, "left")
+    blk = F.when(F.col("_len").isNull(), F.lit(0)).otherwise(F.floor((us - F.col("_t0")) / F.col("_len")))
+    return out.withColumn("_blk", blk.cast("long")).drop("_t0", "_len")
 
 
 def runs(
