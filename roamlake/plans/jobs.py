@@ -23,6 +23,7 @@ from roamlake.operators.spatial import (
     pairs_within_radius,
 )
 from roamlake.plans import marts
+from roamlake.session import cut_lineage
 from roamlake.sources import merge
 from roamlake.sources.dedup import earliest_per_event, latest_per_event
 from roamlake.sources.ingest import prepare_raw_events
@@ -80,7 +81,7 @@ def box_match_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
 def event_location_fill(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Positions of unlocated events filled from the same user's located events."""
     ev = events_of(spark, lake_dir).select("event_id", "user_id", "time_utc", "latitude", "longitude")
-    f = fill_positions(ev)
+    f = fill_positions(cut_lineage(ev, "events"))
     return f.select("event_id", "user_id", "latitude", "longitude", "filled")
 
 
@@ -120,7 +121,8 @@ def friend_recommendation_mart(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def _track(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return trajectory.track(events_of(spark, lake_dir), towns_of(spark, lake_dir))
+    """The track, written once to the shared folder: every report reads it several times."""
+    return cut_lineage(trajectory.track(events_of(spark, lake_dir), towns_of(spark, lake_dir)), "track")
 
 
 def _stays(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -257,7 +259,7 @@ def _filled_zones(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Events with positions filled as of time, then their nearest town as ``zone_id``."""
     cols = ["event_id", "user_id", "event_type", "time_utc", "latitude", "longitude",
             "reaction_id", "subscription_id", "registration_id"]
-    ev = fill_positions(events_of(spark, lake_dir).select(*cols))
+    ev = fill_positions(cut_lineage(events_of(spark, lake_dir).select(*cols), "events"))
     z = towns_of(spark, lake_dir).nearest(ev)
     return z.withColumnRenamed("city", "zone_id").drop("distance_km", "city_timezone")
 

@@ -14,6 +14,7 @@ from roamlake.functions.timefn import local_time, processing_stamp
 from roamlake.operators import social, trajectory, zones
 from roamlake.operators.sequence import DEFAULT_BLOCK_ROWS
 from roamlake.operators.spatial import TownIndex, pairs_within_radius
+from roamlake.session import cut_lineage
 
 # Friend recommendations join users whose last positions are this close (km, inclusive).
 FRIEND_RADIUS_KM = 1.0
@@ -52,7 +53,7 @@ def user_profile(
     home_city (latest stay of at least ``min_days``), travel_count,
     travel_array (towns in first-visit order) and local_time (wall clock of
     the latest track event in its zone, else its town's zone)."""
-    trk = trajectory.track(events, towns)
+    trk = cut_lineage(trajectory.track(events, towns), "track")
     return user_profile_from_track(trk, min_days, include_open_stay, block_rows)
 
 

@@ -29,3 +29,23 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         spark.conf.set("spark.checkpoint.dir", fallback)
         spark.sparkContext.setCheckpointDir(fallback)
         return shared_dir(spark)
+
+
+def cut_lineage(df, label: str):
+    """Write ``df`` once to the shared folder and return a DataFrame reading it back.
+
+    Used where one intermediate feeds several branches of a plan: each branch
+    then scans the written table instead of recomputing its lineage, and a
+    lost executor recomputes from the table, not from the raw feed.  Without a
+    shared folder on the session the DataFrame is returned as it is.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    try:
+        base = shared_dir(spark)
+    except RuntimeError:
+        return df
+    path = f"{base}/roamlake-{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
