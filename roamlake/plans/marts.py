@@ -86,8 +86,14 @@ def recommendation_candidates(
     never exchanged a message.
 
     The distance rule runs first, on one position per user, so the quadratic
-    channel pairs are never built.
+    channel pairs are never built.  The events feed three branches, so the
+    needed columns are written once to the shared folder.
     """
+    events = cut_lineage(
+        events.select("event_id", "user_id", "event_type", "time_utc", "latitude", "longitude",
+                      "timezone", "recipient_id", "channel_id"),
+        "events",
+    )
     pos = social.last_position(events)
     near = pairs_within_radius(pos, radius_km)
     members = social.channel_members(events, min_events)
