@@ -285,14 +285,19 @@ def pairs_within_radius(
     key: str = "user_id",
     lat: str = "latitude",
     lon: str = "longitude",
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """All unordered pairs (``user_left`` < ``user_right``) of rows of ``positions``
     at most ``radius_km`` apart by haversine distance, with ``distance_km``.
 
     ``positions`` holds one located row per key.  See the module notes for the
     cube grid; the exact distance is the filter, so the result equals brute
-    force.
+    force.  With ``probe`` (a DataFrame of keys in column ``key``) only pairs
+    with at least one probed key are searched: the exploded side is limited to
+    the probed positions, so the work follows the probe, not the whole table.
     """
+    if probe is not None:
+        return _probe_pairs(positions, probe, radius_km, key, lat, lon)
     side = radius_km * (1 + 1e-9) + 1e-9
     x, y, z = unit_xyz(F.col(lat), F.col(lon))
     pts = positions.filter(is_located(lat, lon)).select(
@@ -332,6 +337,41 @@ def pairs_within_radius(
     )
 
 
+def _probe_pairs(positions, probe, radius_km, key, lat, lon) -> DataFrame:
+    side = radius_km * (1 + 1e-9) + 1e-9
+    x, y, z = unit_xyz(F.col(lat), F.col(lon))
+    pts = positions.filter(is_located(lat, lon)).select(
+        F.col(key).alias("_k"),
+        F.col(lat).alias("_lat"),
+        F.col(lon).alias("_lon"),
+        F.floor(x / side).cast("long").alias("_cx"),
+        F.floor(y / side).cast("long").alias("_cy"),
+        F.floor(z / side).cast("long").alias("_cz"),
+    )
+    offs = F.array(F.lit(-1), F.lit(0), F.lit(1))
+    probed = pts.join(probe.select(F.col(key).alias("_k")).distinct(), "_k", "left_semi")
+    left = (
+        probed.withColumn("_dx", F.explode(offs))
+        .withColumn("_dy", F.explode(offs))
+        .withColumn("_dz", F.explode(offs))
+        .select(
+            F.col("_k").alias("_a"), F.col("_lat").alias("a_lat"), F.col("_lon").alias("a_lon"),
+            (F.col("_cx") + F.col("_dx")).alias("_cx"),
+            (F.col("_cy") + F.col("_dy")).alias("_cy"),
+            (F.col("_cz") + F.col("_dz")).alias("_cz"),
+        )
+    )
+    right = pts.select(F.col("_k").alias("_b"), F.col("_lat").alias("b_lat"), F.col("_lon").alias("b_lon"),
+                       "_cx", "_cy", "_cz")
+    j = left.join(right, ["_cx", "_cy", "_cz"]).filter(F.col("_a") != F.col("_b"))
+    j = j.withColumn("distance_km", haversine_km("a_lat", "a_lon", "b_lat", "b_lon"))
+    j = j.filter(F.col("distance_km") <= F.lit(radius_km))
+    # A pair of two probed keys is found from both ends; keep one.
+    return j.select(
+        F.least("_a", "_b").alias("user_left"), F.greatest("_a", "_b").alias("user_right"), "distance_km"
+    ).dropDuplicates(["user_left", "user_right"])
+
+
 def overlapping_boxes(cities: DataFrame, deg: float = 0.02) -> DataFrame:
     """Unordered pairs of towns whose centres differ by strictly less than
     ``deg`` in latitude and in longitude, as (city_left, city_right, distance_km)

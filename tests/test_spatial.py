@@ -65,6 +65,9 @@ def test_pairs_within_radius_equals_brute_force(spark):
     }
     assert got == want
     assert (500, 501) in got
+    probe = spark.createDataFrame([(k,) for k in (0, 5, 7, 500, 501)], "user_id long")
+    probed = {(r[0], r[1]) for r in pairs_within_radius(pos, 1.0, probe=probe).collect()}
+    assert probed == {p for p in want if p[0] in (0, 5, 7, 500, 501) or p[1] in (0, 5, 7, 500, 501)}
 
 
 def test_fill_positions_cases(spark):
