@@ -47,7 +47,7 @@ def clean_towns(cities: DataFrame) -> DataFrame:
     )
 
 
-def _town_struct(prefix: str = "") -> Column:
+def _town_struct() -> Column:
     return F.struct(
         F.col("city").alias("city"),
         F.col("latitude").alias("latitude"),

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roamlake.functions.geo import is_located
 from roamlake.functions.timefn import local_time, processing_stamp
 from roamlake.operators import social, trajectory, zones
 from roamlake.operators.sequence import DEFAULT_BLOCK_ROWS
@@ -145,5 +144,4 @@ __all__ = [
     "friend_recommendation",
     "recommendation_candidates",
     "position_zones",
-    "is_located",
 ]
