@@ -1,5 +1,7 @@
 """Session-level settings the jobs read: the shared folder for written state."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -36,16 +38,18 @@ def cut_lineage(df, label: str):
 
     Used where one intermediate feeds several branches of a plan: each branch
     then scans the written table instead of recomputing its lineage, and a
-    lost executor recomputes from the table, not from the raw feed.  Without a
-    shared folder on the session the DataFrame is returned as it is.
+    lost executor recomputes from the table, not from the raw feed.  The table
+    is removed when the application ends.  Raises when the session names no
+    shared folder.
     """
-    import uuid
-
     spark = df.sparkSession
-    try:
-        base = shared_dir(spark)
-    except RuntimeError:
-        return df
-    path = f"{base}/roamlake-{label}-{uuid.uuid4().hex}"
+    path = f"{shared_dir(spark)}/roamlake-{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    delete_at_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this run wrote removed when the application ends."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
