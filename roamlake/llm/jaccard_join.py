@@ -8,7 +8,7 @@ hold rare ones and few unrelated texts meet.
 Equal sets are one node from the start.  Nodes with equal prefixes and sizes form a group,
 and only groups are looked up by shingle.  All that meet at a shingle are first compared
 with one of them.  Further comparisons are needed only across the classes this leaves, so a
-crowd of near copies costs one comparison each, not one for each pair, and no link between
+crowd of near copies costs a few comparisons each, not one for each pair, and no link between
 classes is missed.
 """
 
@@ -30,6 +30,8 @@ from roamlake.session import cut_lineage
 FREQUENT_LIMIT = 250_000
 #: Shingles are counted over stretches of about this many before their counts are added up.
 COUNTED_AT_ONCE = 4_000_000
+#: Outsiders of a crowd are compared with so many of its members before they meet all of it.
+HEADS = 16
 #: Bits of the filter that tells tasks which texts have candidates.
 FILTER_BITS = 1 << 24
 
@@ -47,34 +49,35 @@ def jaccard_components(
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     order = _frequent_shingles(docs, width)
-    kind = f"id {docs.schema['id'].dataType.simpleString()}, n long, node long, grp long, prefix array<long>"
+    kind = f"id {docs.schema['id'].dataType.simpleString()}, n long, node long, grp long, bits array<long>, prefix array<long>"
     sketches = cut_lineage(
         docs.mapInArrow(lambda batches: _sketches(batches, width, percent, order.value), kind), "sketches"
     )
-    nodes = cut_lineage(sketches.where("n > 0").groupBy("node", "grp", "n").agg(F.min("id").alias("id")), "nodes")
+    nodes = cut_lineage(sketches.where("n > 0").groupBy("node", "grp", "n", "bits").agg(F.min("id").alias("id")), "nodes")
     groups = nodes.groupBy("grp", "n").agg(F.min("node").alias("lead"), F.count("*").alias("size"))
     shared = _shared_shingles(sketches)
-    candidates = nodes.join(
-        shared.select("grp").union(groups.where("size > 1").select("grp")).distinct(), "grp", "left_semi"
-    )
-    sets = _sets(docs, candidates, width, order)
 
-    first = cut_lineage(_with_heads(nodes, groups, shared, percent), "pairs")
-    roots = connected_components(_linked(first, sets, percent))
-    placed = cut_lineage(
-        nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed"
-    )
-    across = _across_classes(placed, shared, percent).join(first, ["a", "b"], "left_anti")
-    bridges = (
-        _linked(across, sets, percent)
-        .join(placed.select(F.col("node").alias("a"), F.col("root").alias("root_a")), "a")
-        .join(placed.select(F.col("node").alias("b"), F.col("root").alias("root_b")), "b")
-        .select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
-    )
-    onward = connected_components(bridges).toDF("root", "last")
-    classes = placed.join(onward, "root", "left").select("node", "id", F.coalesce("last", "root").alias("root"))
-    smallest = classes.groupBy("root").agg(F.min("id").alias("component_id"))
-    found = classes.join(smallest, "root").select("node", "component_id")
+    def linked(pairs: DataFrame) -> DataFrame:
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        return _linked(pairs, _sets(docs, nodes.join(wanted, "node", "left_semi"), width, order), percent)
+
+    first = cut_lineage(_possible(_with_heads(nodes, groups, shared, percent), nodes, percent), "pairs")
+    roots = connected_components(linked(first))
+    placed = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = cut_lineage(placed, "placed")
+    for heads in (HEADS, None):
+        across = _across_classes(placed, shared, percent, heads).join(first, ["a", "b"], "left_anti")
+        bridges = (
+            linked(cut_lineage(_possible(across, nodes, percent), "pairs"))
+            .join(placed.select(F.col("node").alias("a"), F.col("root").alias("root_a")), "a")
+            .join(placed.select(F.col("node").alias("b"), F.col("root").alias("root_b")), "b")
+            .select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+        )
+        onward = connected_components(bridges).toDF("root", "last")
+        placed = placed.join(onward, "root", "left").withColumn("root", F.coalesce("last", "root")).drop("last")
+        placed = cut_lineage(placed, "placed")
+    smallest = placed.groupBy("root").agg(F.min("id").alias("component_id"))
+    found = placed.join(smallest, "root").select("node", "component_id")
     return sketches.select("id", "n", "node").join(found, "node", "left").select(
         F.col("id").alias(id_col),
         F.col("n").alias("n_shingles"),
@@ -157,11 +160,17 @@ def _name(values: np.ndarray, size: int) -> int:
     return int.from_bytes(digest.digest(), "little", signed=True)
 
 
+def _lists(parts: list[np.ndarray]) -> pa.ListArray:
+    bounds = np.concatenate(([0], np.cumsum([len(p) for p in parts]))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(parts)))
+
+
 def _sketches(batches, width, percent, order):
-    """Per text: size and name of its set of shingles, the name of its group, and its prefix."""
+    """Per text: size, name and signature of its set of shingles, the name of its group, and
+    its prefix."""
     for batch, begin, hashes, bounds in _texts(batches, width):
         keys = _ordered(hashes, order)
-        sizes, names, groups, prefixes = [], [], [], []
+        sizes, names, groups, signatures, prefixes = [], [], [], [], []
         for i in range(len(bounds) - 1):
             own = np.unique(keys[bounds[i] : bounds[i + 1]])
             n = len(own)
@@ -169,15 +178,18 @@ def _sketches(batches, width, percent, order):
             sizes.append(n)
             names.append(_name(own, n) if n else None)
             groups.append(_name(prefix, n) if n else None)
+            bits = np.zeros(64 << max(0, n // 32).bit_length(), bool)
+            bits[own % np.uint64(len(bits))] = True
+            signatures.append(np.packbits(bits).view(np.int64))
             prefixes.append(prefix.astype(np.int64))
-        offsets = np.concatenate(([0], np.cumsum([len(p) for p in prefixes]))).astype(np.int32)
         yield pa.record_batch(
             {
                 "id": batch.column("id").slice(begin, len(sizes)),
                 "n": pa.array(sizes, pa.int64()),
                 "node": pa.array(names, pa.int64()),
                 "grp": pa.array(groups, pa.int64()),
-                "prefix": pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(prefixes))),
+                "bits": _lists(signatures),
+                "prefix": _lists(prefixes),
             }
         )
 
@@ -190,12 +202,12 @@ def _close_sizes(n: str, m: str, percent: int):
 
 
 def _shared_shingles(sketches: DataFrame) -> DataFrame:
-    """(shingle, grp, n, head): groups by the prefix shingles that they share with others;
+    """(shingle, grp, head): groups by the prefix shingles that they share with others;
     `head` is one group of each shingle."""
-    prefixes = sketches.where("n > 0").select("grp", "n", F.explode("prefix").alias("shingle"))
+    prefixes = sketches.where("n > 0").select("grp", F.explode("prefix").alias("shingle")).repartition("shingle")
     heads = prefixes.groupBy("shingle").agg(F.min("grp").alias("head"), F.max("grp").alias("other"))
     shared = prefixes.join(heads.where("head <> other").drop("other"), "shingle")
-    return cut_lineage(shared.select("shingle", "grp", "n", "head").distinct(), "shared")
+    return cut_lineage(shared.select("shingle", "grp", "head").distinct(), "shared")
 
 
 def _pairs(pairs: DataFrame) -> DataFrame:
@@ -205,24 +217,49 @@ def _pairs(pairs: DataFrame) -> DataFrame:
 def _with_heads(nodes: DataFrame, groups: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
     """Pairs of each node with the lead of its group, and of each group's lead with the leads
     of the groups heading its shingles."""
-    inside = nodes.join(groups.where("size > 1"), ["grp", "n"]).select(F.col("node").alias("a"), F.col("lead").alias("b"))
+    inside = nodes.join(groups.where("size > 1"), "grp").select(F.col("node").alias("a"), F.col("lead").alias("b"))
     own = groups.select("grp", "n", F.col("lead").alias("a"))
     heads = groups.select(F.col("grp").alias("head"), F.col("n").alias("m"), F.col("lead").alias("b"))
     between = (
-        shared.where("grp <> head").select("grp", "n", "head").distinct()
-        .join(own, ["grp", "n"]).join(heads, "head").where(_close_sizes("n", "m", percent)).select("a", "b")
+        shared.where("grp <> head").select("grp", "head").distinct()
+        .join(own, "grp").join(heads, "head").where(_close_sizes("n", "m", percent)).select("a", "b")
     )
     return _pairs(inside.union(between))
 
 
-def _across_classes(placed: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
+def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs that can be similar enough by their signatures.
+
+    A bit set on one side only stands for a shingle, at least, that the other side lacks.
+    Signatures grow with their sets, so one may have to be folded to the length of the other.
+    """
+
+    def fit(bits, other):
+        half = (F.size(bits) / 2).cast("int")
+        folded = F.zip_with(F.slice(bits, 1, half), F.slice(bits, half + 1, half), lambda x, y: x.bitwiseOR(y))
+        return F.when(F.size(bits) > F.size(other), folded).otherwise(F.col(bits))
+
+    def lacks(x, y):
+        return F.aggregate(
+            F.zip_with(x, y, lambda p, q: F.bit_count(p.bitwiseAND(F.bitwise_not(q)))), F.lit(0), lambda total, c: total + c
+        )
+
+    of = [nodes.select(F.col("node").alias(x), F.col("n").alias(f"n{x}"), F.col("bits").alias(f"bits_{x}")) for x in "ab"]
+    both = pairs.join(of[0], "a").join(of[1], "b").where(_close_sizes("na", "nb", percent))
+    both = both.select("a", "b", "na", "nb", fit("bits_a", "bits_b").alias("x"), fit("bits_b", "bits_a").alias("y"))
+    most = F.least(F.col("na") - lacks("x", "y"), F.col("nb") - lacks("y", "x"))
+    return both.withColumn("most", most).where(F.expr(f"100 * most >= {percent} * (na + nb - most)")).select("a", "b")
+
+
+def _across_classes(placed: DataFrame, shared: DataFrame, percent: int, heads: int | None = None) -> DataFrame:
     """Pairs of nodes that meet at a shingle or in a group but are in different classes.
 
     A part is what one group has in one class.  At each meeting place the parts outside its
-    largest class meet all parts of other classes.
+    largest class meet all parts of other classes or, given a number of `heads`, so many
+    parts of the largest class only.
     """
     parts = placed.groupBy("grp", "n", "root").agg(F.min("node").alias("part"))
-    at_shingles = shared.select(F.col("shingle").alias("place"), "grp", "n").join(parts, ["grp", "n"])
+    at_shingles = shared.select(F.col("shingle").alias("place"), "grp").join(parts, "grp")
     in_groups = parts.withColumn("place", F.col("grp"))
     there = at_shingles.select("place", "part", "root", "n").union(in_groups.select("place", "part", "root", "n"))
     mixed = there.groupBy("place").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
@@ -231,10 +268,17 @@ def _across_classes(placed: DataFrame, shared: DataFrame, percent: int) -> DataF
         there.groupBy("place", "root").count()
         .groupBy("place").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
     )
-    one = there.join(largest, "place").where("root <> main").select(
-        "place", "main", F.col("part").alias("p"), F.col("root").alias("root_p"), F.col("n").alias("np")
+    there = there.join(largest, "place")
+    one = there.where("root <> main").select(
+        "place", F.col("part").alias("p"), F.col("root").alias("root_p"), F.col("n").alias("np")
     )
-    two = there.select("place", F.col("part").alias("q"), F.col("root").alias("root_q"), F.col("n").alias("nq"))
+    two = there
+    if heads:
+        turn = F.pmod(F.xxhash64("part"), F.lit(heads))
+        two = there.where("root = main").groupBy("place", "main", "root", turn).agg(
+            F.min(F.struct("part", "n")).alias("head")
+        ).select("place", "main", "root", "head.*")
+    two = two.select("place", "main", F.col("part").alias("q"), F.col("root").alias("root_q"), F.col("n").alias("nq"))
     met = (
         one.join(two, "place")
         .where("root_p <> root_q and (root_q = main or p < q)")
@@ -249,7 +293,7 @@ def _across_classes(placed: DataFrame, shared: DataFrame, percent: int) -> DataF
 
 
 def _sets(docs: DataFrame, candidates: DataFrame, width: int, order) -> DataFrame:
-    """(node, shingles) for every candidate node, its set packed as sorted 64-bit numbers.
+    """(node, shingles), once for every candidate node: its set, packed as sorted 64-bit numbers.
 
     A bitmap of fixed size tells the tasks which texts can be wanted, so that most of the
     others are not moved.
@@ -267,22 +311,17 @@ def _sets(docs: DataFrame, candidates: DataFrame, width: int, order) -> DataFram
             slots = batch.column("slot").to_numpy()
             hit = (wanted.value[slots // 64] >> (slots % 64)) & 1
             batch = batch.filter(pa.array(hit.astype(bool)))
-            for _, begin, hashes, bounds in _texts([batch], width):
+            for _, _, hashes, bounds in _texts([batch], width):
                 keys = _ordered(hashes, order.value)
                 sets = [np.unique(keys[i:j]) for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
                 yield pa.record_batch(
                     {
-                        "id": batch.column("id").slice(begin, len(sets)),
                         "node": pa.array([_name(x, len(x)) for x in sets], pa.int64()),
                         "shingles": pa.array([x.tobytes() for x in sets], pa.binary()),
                     }
                 )
 
-    kind = f"id {docs.schema['id'].dataType.simpleString()}, node long, shingles binary"
-    found = docs.withColumn("slot", slot).mapInArrow(packed, kind)
-    one = candidates.select(F.col("id").alias("one"), F.col("node").alias("of"))
-    found = found.join(one, (found["node"] == one["of"]) & found["id"].eqNullSafe(one["one"]), "left_semi")
-    return cut_lineage(found.select("node", "shingles"), "sets")
+    return docs.withColumn("slot", slot).mapInArrow(packed, "node long, shingles binary").dropDuplicates(["node"])
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -2,16 +2,84 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roamlake.llm import jaccard_join
+from roamlake.llm import byte_bpe, decontamination, jaccard_join, quality, secrets, sharding
+from roamlake.llm.labels import labelled_sample
+
+#: Documents that score at least this much count as having the label.
+LEAST_SCORE = 0.3
+SHARDS = 40
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _fold(id_col: str, folds: int) -> Column:
+    """A number from 0 to `folds` - 1 that depends on the id only."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
+
+
+def _decided(scored: DataFrame, held_out: Column) -> DataFrame:
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= LEAST_SCORE).cast("int").alias("predicted")
+    )
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the secrets in its text: counts of the three base kinds, a digest
+    of their places, and the places of all kinds."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = secrets.findings_by_path(docs, secrets.scan_new_blobs(docs))
+    base = F.filter("secrets", lambda s: s["rank"] < len(secrets.BASE_RULES))
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [
+        (F.size(kinds) - F.size(F.array_remove(kinds, rule.kind))).cast("long").alias(f"n_{rule.kind}")
+        for rule in secrets.BASE_RULES
+    ]
+    return found.select(
+        "doc_id", *counts,
+        F.sha2(secrets.span_text(base).cast("binary"), 256).alias("base_sha256"),
+        secrets.span_text(F.col("secrets")).alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, learned from the labels of four folds of five."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").where(_fold("doc_id", 5) != 0)
+    model = quality.train_quality(labelled_sample(docs, labels, "quality", quality.TRAINING_ROWS))
+    return _decided(quality.score_quality(docs, model), _fold("doc_id", 5) == 0)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the words it shares with passages of benchmark items."""
+    found = decontamination.contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the smallest doc_id of its component of near copies: texts whose
     sets of four-word shingles share at least 85 % of their union are linked."""
     return jaccard_join.jaccard_components(_table(spark, folder, "documents"), width=4, percent=85)
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 40 contiguous shards of near equal size in bytes."""
+    placed = sharding.shard_by_bytes(_table(spark, folder, "documents"), SHARDS)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of what they decode to."""
+    return byte_bpe.encoding_digests(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
