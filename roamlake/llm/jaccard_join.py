@@ -202,12 +202,12 @@ def _close_sizes(n: str, m: str, percent: int):
 
 
 def _shared_shingles(sketches: DataFrame) -> DataFrame:
-    """(shingle, grp, head): groups by the prefix shingles that they share with others;
-    `head` is one group of each shingle."""
-    prefixes = sketches.where("n > 0").select("grp", F.explode("prefix").alias("shingle")).repartition("shingle")
+    """(shingle, grp, at, head): groups by the prefix shingles that they share with others, with
+    the shingle's place in the prefix; `head` is one group of each shingle."""
+    prefixes = sketches.where("n > 0").select("grp", F.posexplode("prefix").alias("at", "shingle")).repartition("shingle")
     heads = prefixes.groupBy("shingle").agg(F.min("grp").alias("head"), F.max("grp").alias("other"))
     shared = prefixes.join(heads.where("head <> other").drop("other"), "shingle")
-    return cut_lineage(shared.select("shingle", "grp", "head").distinct(), "shared")
+    return cut_lineage(shared.select("shingle", "grp", "at", "head").distinct(), "shared")
 
 
 def _pairs(pairs: DataFrame) -> DataFrame:
@@ -256,12 +256,14 @@ def _across_classes(placed: DataFrame, shared: DataFrame, percent: int, heads: i
 
     A part is what one group has in one class.  At each meeting place the parts outside its
     largest class meet all parts of other classes or, given a number of `heads`, so many
-    parts of the largest class only.
+    parts of the largest class only.  The first shingle that two similar sets share stands so
+    early in both that enough of each is left after it; elsewhere they need not meet.
     """
     parts = placed.groupBy("grp", "n", "root").agg(F.min("node").alias("part"))
-    at_shingles = shared.select(F.col("shingle").alias("place"), "grp").join(parts, "grp")
-    in_groups = parts.withColumn("place", F.col("grp"))
-    there = at_shingles.select("place", "part", "root", "n").union(in_groups.select("place", "part", "root", "n"))
+    at_shingles = shared.select(F.col("shingle").alias("place"), "grp", "at").join(parts, "grp")
+    in_groups = parts.withColumn("place", F.col("grp")).withColumn("at", F.lit(0))
+    of_part = ["place", "part", "root", (F.col("n") - F.col("at")).alias("left"), "n"]
+    there = at_shingles.select(of_part).union(in_groups.select(of_part))
     mixed = there.groupBy("place").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
     there = cut_lineage(there.join(mixed.select("place"), "place", "left_semi"), "places")
     largest = (
@@ -270,19 +272,21 @@ def _across_classes(placed: DataFrame, shared: DataFrame, percent: int, heads: i
     )
     there = there.join(largest, "place")
     one = there.where("root <> main").select(
-        "place", F.col("part").alias("p"), F.col("root").alias("root_p"), F.col("n").alias("np")
+        "place", F.col("part").alias("p"), F.col("root").alias("root_p"), F.col("n").alias("np"), F.col("left").alias("lp")
     )
     two = there
     if heads:
         turn = F.pmod(F.xxhash64("part"), F.lit(heads))
         two = there.where("root = main").groupBy("place", "main", "root", turn).agg(
-            F.min(F.struct("part", "n")).alias("head")
+            F.min(F.struct("part", "n", "left")).alias("head")
         ).select("place", "main", "root", "head.*")
-    two = two.select("place", "main", F.col("part").alias("q"), F.col("root").alias("root_q"), F.col("n").alias("nq"))
+    two = two.select(
+        "place", "main", F.col("part").alias("q"), F.col("root").alias("root_q"), F.col("n").alias("nq"), F.col("left").alias("lq")
+    )
     met = (
         one.join(two, "place")
         .where("root_p <> root_q and (root_q = main or p < q)")
-        .where(_close_sizes("np", "nq", percent))
+        .where(F.expr(f"{100 + percent} * least(lp, lq) >= {percent} * (np + nq)"))
         .select("p", "q").distinct()
     )
     members = placed.join(parts, ["grp", "n", "root"]).select("part", "node")
