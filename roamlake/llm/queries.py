@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamlake.llm import byte_bpe, decontamination, jaccard_join, quality, secrets, sharding
+from roamlake.llm import (
+    byte_bpe, decontamination, html_text, jaccard_join, licences, nearest_vectors, quality, secrets, sharding, toxicity,
+)
 from roamlake.llm.labels import labelled_sample
 
 #: Documents that score at least this much count as having the label.
@@ -28,6 +30,20 @@ def _decided(scored: DataFrame, held_out: Column) -> DataFrame:
     )
 
 
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every paragraph of a document that states a licence, with the family of the licence."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return licences.licence_notices(docs, licences.train_licences(docs))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score, learned from the labels of three folds of four."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").where(_fold("doc_id", 4) != 2)
+    model = toxicity.train_toxicity(labelled_sample(docs, labels, "toxic", toxicity.TRAINING_ROWS))
+    return _decided(toxicity.score_toxicity(docs, model), _fold("doc_id", 4) == 2)
+
+
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the secrets in its text: counts of the three base kinds, a digest
     of their places, and the places of all kinds."""
@@ -46,6 +62,12 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = html_text.extract_main_text(_table(spark, folder, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality score, learned from the labels of four folds of five."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
@@ -80,6 +102,12 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth embedding, by inner product."""
+    found = nearest_vectors.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+    return found.withColumnRenamed("neighbour_id", "vec_id")
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of what they decode to."""
     return byte_bpe.encoding_digests(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")

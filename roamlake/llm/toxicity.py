@@ -3,7 +3,7 @@
 Each word enters as what is known of it (a vector of its own and how it occurs in labelled
 texts) and of its characters (the same for its beginnings and its character n-grams).  A gated
 recurrent network reads windows of words in both directions, and attention pools each window
-into one score.  All overlapping windows of a text are scored, and the strongest decides.
+into one score.  All overlapping windows of a text are scored and decide together.
 Training and scoring are numpy.
 """
 
@@ -26,6 +26,10 @@ WINDOW, STEP = 32, 24
 BUCKETS, UNITS = 1 << 16, 8
 #: Longest beginning of a word and longest n-gram that are looked at.
 LONGEST_START, LONGEST_GRAM = 8, 5
+#: Texts that are learned from at once, and about how many such steps training takes.
+GROUP, STEPS = 32, 600
+#: Texts whose words are counted at once while training.
+TEXTS_AT_ONCE = 200
 #: Windows that are scored at once.
 AT_ONCE = 4096
 
@@ -56,13 +60,13 @@ def _character_buckets(spans: WordSpans, words: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Network:
-    """Weights of the network; `known` holds how buckets occur in toxic and other texts."""
+    """What is known of buckets of words and of characters, the layers that read windows, and
+    the line that turns their scores into a chance."""
 
     words: np.ndarray
     grams: np.ndarray
     layers: dict[str, np.ndarray] = field(default_factory=dict)
-    slope: float = 1.0
-    offset: float = 0.0
+    line: np.ndarray = field(default_factory=lambda: np.array([1.0, 0.0, 0.0, 0.0]))
 
     def inputs(self, spans: WordSpans) -> tuple[np.ndarray, np.ndarray]:
         """Vectors of the distinct words of some texts, and which of them each word is."""
@@ -76,15 +80,35 @@ class Network:
         return np.stack(vectors, axis=1).astype(np.float32), which
 
 
-def _association(texts: np.ndarray, buckets: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """For each bucket how much more often it occurs in toxic texts than by chance, in units
-    of its standard deviation; every text counts a bucket once."""
-    pairs = np.unique(texts * BUCKETS + buckets)
-    texts, buckets = pairs // BUCKETS, pairs % BUCKETS
-    seen = np.bincount(buckets, minlength=BUCKETS)
-    met = np.bincount(buckets, weights=toxic[texts], minlength=BUCKETS)
-    share = toxic.mean()
-    return np.clip((met - share * seen) / np.sqrt(seen * share * (1 - share) + 1), -3, 12) / 4
+def _occurrences(texts: list[bytes | None], toxic: np.ndarray, half: np.ndarray) -> np.ndarray:
+    """How many texts, and how many toxic ones, hold each bucket: by kind of bucket (words,
+    characters), half of the texts, and these two counts."""
+    counts = np.zeros((2, 2, 2, BUCKETS))
+    for i in range(0, len(texts), TEXTS_AT_ONCE):
+        spans = WordSpans(texts[i : i + TEXTS_AT_ONCE], LETTERS_AND_DIGITS)
+        hashes = spans.word_hashes()
+        _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        if not len(first):
+            continue
+        text, word = np.divmod(np.unique(np.repeat(np.arange(len(spans.first) - 1), np.diff(spans.first)) * len(first) + which), len(first))
+        own = ((hashes[first] >> np.uint64(40)).astype(np.int64) % BUCKETS)[word]
+        grams = _character_buckets(spans, first)[word]
+        of_grams = np.repeat(text, grams.shape[1])[grams.ravel() >= 0]
+        for kind, (texts_of, buckets) in enumerate(((text, own), (of_grams, grams[grams >= 0]))):
+            texts_of, buckets = np.divmod(np.unique(texts_of * BUCKETS + buckets), BUCKETS)
+            for side in (0, 1):
+                there = half[i + texts_of] == side
+                counts[kind, side, 0] += np.bincount(buckets[there], minlength=BUCKETS)
+                counts[kind, side, 1] += np.bincount(buckets[there], weights=toxic[i + texts_of[there]], minlength=BUCKETS)
+    return counts
+
+
+def _network(counts: np.ndarray, share: float) -> Network:
+    """A network that knows how much more often each bucket occurs in toxic texts than by
+    chance, in units of its standard deviation."""
+    seen, met = counts[:, 0], counts[:, 1]
+    known = np.clip((met - share * seen) / np.sqrt(seen * share * (1 - share) + 1), -3, 12) / 4
+    return Network(known[0], known[1])
 
 
 def _windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -171,7 +195,7 @@ def _strongest(text: np.ndarray, scores: np.ndarray, texts: int) -> np.ndarray:
     return best
 
 
-def fit_network(texts: list[bytes | None], toxic: np.ndarray, rounds: int = 12, seed: int = 5) -> Network:
+def fit_network(texts: list[bytes | None], toxic: np.ndarray, seed: int = 5) -> Network:
     """Train on whole texts: in every round the strongest window of each text is learned from.
 
     How often words occur in toxic texts is taken from one half of the texts for reading the
@@ -179,46 +203,35 @@ def fit_network(texts: list[bytes | None], toxic: np.ndarray, rounds: int = 12,
     texts of both kinds nothing can be learned, and all texts get the share of toxic ones.
     """
     toxic = np.asarray(toxic, float)
+    texts = [text or b"" for text in texts]
     blank = np.zeros(BUCKETS)
-    if not len(toxic) or toxic.min() == toxic.max():
+    if not len(toxic) or toxic.min() == toxic.max() or not any(map(bytes.strip, texts)):
         share = np.clip(toxic.mean() if len(toxic) else 0, 0.01, 0.99)
-        return Network(blank, blank, _start(seed), 0.0, float(np.log(share / (1 - share))))
+        return Network(blank, blank, _start(seed), np.array([0.0, 0.0, 0.0, np.log(share / (1 - share))]))
     draw = np.random.default_rng(seed)
     half = draw.permutation(len(texts)) % 2
-    spans = WordSpans(texts, LETTERS_AND_DIGITS)
-    of = np.repeat(np.arange(len(texts)), np.diff(spans.first))
-    word = (spans.word_hashes() >> np.uint64(40)).astype(np.int64) % BUCKETS
-    gram = _character_buckets(spans, np.arange(len(of)))
-
-    def counted(chosen: np.ndarray) -> Network:
-        rows = np.flatnonzero(chosen[of])
-        held = gram[rows]
-        number = np.repeat(np.cumsum(chosen)[of[rows]] - 1, held.shape[1])[held.ravel() >= 0]
-        own = toxic[chosen]
-        return Network(
-            _association(np.cumsum(chosen)[of[rows]] - 1, word[rows], own),
-            _association(number, held.ravel()[held.ravel() >= 0], own),
-        )
-
-    parts = []
-    for side in (0, 1):
-        vectors, which = counted(half != side).inputs(spans)
-        parts.append((vectors, which))
-    text, begin, size = _windows(spans.first)
-    x = np.empty((WINDOW, len(text), parts[0][0].shape[1]), np.float32)
-    for side, (vectors, which) in enumerate(parts):
-        own = half[text] == side
-        x[:, own], there = _gather(vectors, which, begin[own], size[own])
-    there = np.arange(WINDOW)[:, None] < size
+    counts = _occurrences(texts, toxic, half)
+    others = [_network(counts[:, 1 - side], toxic.mean()) for side in (0, 1)]
+    texts_of, inputs, filled = [], [], []
+    for i in range(0, len(texts), TEXTS_AT_ONCE):
+        spans = WordSpans(texts[i : i + TEXTS_AT_ONCE], LETTERS_AND_DIGITS)
+        own, begin, size = _windows(spans.first)
+        if len(own):
+            both = [_gather(*other.inputs(spans), begin, size)[0] for other in others]
+            inputs.append(np.where(half[i + own][None, :, None] == 0, *both))
+            filled.append(np.arange(WINDOW)[:, None] < size)
+            texts_of.append(i + own)
+    text, x, there = np.concatenate(texts_of), np.concatenate(inputs, axis=1), np.concatenate(filled, axis=1)
+    del inputs
 
     layers = _start(seed)
     moments = {name: [np.zeros_like(value), np.zeros_like(value)] for name, value in layers.items()}
-    step = 0
+    step, rounds = 0, int(np.clip(STEPS * GROUP / len(texts), 5, 40))
     for turn in range(rounds):
         scores = np.concatenate([_read(x[:, i : i + AT_ONCE], there[:, i : i + AT_ONCE], layers) for i in range(0, len(text), AT_ONCE)])
         best = _strongest(text, scores, len(texts))
         chosen = np.flatnonzero(best >= 0)
-        for group in np.array_split(draw.permutation(chosen), max(1, len(chosen) // 64)):
+        for group in np.array_split(draw.permutation(chosen), max(1, len(chosen) // GROUP)):
             windows = best[group]
             if turn == 0:  # nothing is known of the windows yet: take the one with the most telling words
                 windows = _strongest(text, x[..., :2].max(2).max(0) + x[..., :2].sum((0, 2)) / 50, len(texts))[group]
@@ -232,10 +245,9 @@ def fit_network(texts: list[bytes | None], toxic: np.ndarray, rounds: int = 12,
                 rate = 0.02 * (1 - turn / rounds)
                 layers[name] -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-7)
     scores = np.concatenate([_read(x[:, i : i + AT_ONCE], there[:, i : i + AT_ONCE], layers) for i in range(0, len(text), AT_ONCE)])
-    best = _strongest(text, scores, len(texts))
-    final = counted(np.ones(len(texts), bool))
+    final = _network(counts.sum(1), toxic.mean())
     final.layers = layers
-    final.slope, final.offset = _calibrated(scores[best[best >= 0]], toxic[best >= 0])
+    final.line = _calibrated(_summaries(text, scores, len(texts)), toxic)
     return final
 
 
@@ -248,28 +260,34 @@ def _start(seed: int) -> dict[str, np.ndarray]:
     return layers
 
 
-def _calibrated(scores: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and offset that turn scores into chances, by Newton's method on the logistic loss."""
-    rows = np.stack((scores, np.ones(len(scores))), axis=1)
-    line = np.array([1.0, 0.0])
+def _summaries(text: np.ndarray, scores: np.ndarray, texts: int) -> np.ndarray:
+    """For each text the score of its strongest window, its share and number of toxic windows."""
+    most, toxic = np.full(texts, -8.0), np.bincount(text, weights=_sigmoid(scores), minlength=texts)
+    np.maximum.at(most, text, np.clip(scores, -8, 8))
+    return np.stack((most, toxic / np.maximum(np.bincount(text, minlength=texts), 1), np.log1p(toxic), np.ones(texts)), axis=1)
+
+
+def _calibrated(rows: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Weights that turn summaries into chances, by Newton's method on the logistic loss."""
+    line, start = np.array([1.0, 0, 0, 0]), np.array([1.0, 0, 0, 0])
     for _ in range(25):
         chance = _sigmoid(rows @ line)
-        curve = (rows * (chance * (1 - chance))[:, None]).T @ rows + 0.1 * np.eye(2)
-        line -= np.linalg.solve(curve, rows.T @ (chance - toxic) + 0.1 * (line - [1, 0]))
-    return max(float(line[0]), 0.05), float(line[1])
+        curve = (rows * (chance * (1 - chance))[:, None]).T @ rows + 0.3 * np.eye(4)
+        line -= np.linalg.solve(curve, rows.T @ (chance - toxic) + 0.3 * (line - start))
+    return line
 
 
 def score_texts(network: Network, texts: list[bytes | None]) -> np.ndarray:
-    """The chance that each text is toxic, from its strongest window."""
-    scores = np.full(len(texts), -12.0)
+    """The chance that each text is toxic, from the scores of all of its windows."""
     spans = WordSpans(texts, LETTERS_AND_DIGITS)
-    if len(spans.starts):
+    text, begin, size = _windows(spans.first)
+    scores = np.zeros(len(text))
+    if len(text):
         vectors, which = network.inputs(spans)
-        text, begin, size = _windows(spans.first)
         for i in range(0, len(text), AT_ONCE):
             own = slice(i, i + AT_ONCE)
-            np.maximum.at(scores, text[own], _read(*_gather(vectors, which, begin[own], size[own]), network.layers))
-    return _sigmoid(network.slope * scores + network.offset)
+            scores[own] = _read(*_gather(vectors, which, begin[own], size[own]), network.layers)
+    return _sigmoid(_summaries(text, scores, len(texts)) @ network.line)
 
 
 def train_toxicity(docs: DataFrame, text_col: str = "text", label_col: str = "toxic") -> Network:
