@@ -29,26 +29,27 @@ def epoch_micros(ts) -> Column:
 def with_blocks(df: DataFrame, key: str, ts: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Add ``_blk``: a time block number, increasing with ``ts`` within each key.
 
-    Keys with at most ``block_rows`` rows keep block 0.  Only keys above it
-    (at most total rows / ``block_rows`` of them, so a bounded table) get
-    their time span cut into equal blocks; that small table is broadcast, so
-    the rows are never shuffled by key just to number blocks.  Rows with
-    equal ``ts`` always share a block, so ordering within blocks by (ts,
-    tie-breaker) and then by block gives the key's full order.
+    Keys with at most ``block_rows`` rows keep block 0.  For the others (at
+    most total rows / ``block_rows``) rows are counted by the hour, and a new
+    block starts with the first hour after every ``block_rows`` rows, so bursts
+    and far-off dates do not fill one block.  The starts, about one for every
+    ``block_rows`` rows, are broadcast, and rows are never shuffled by key just
+    to number blocks.  Rows of one hour share a block, so ordering within
+    blocks by (ts, tie-breaker) and then by block gives the key's full order.
     """
-    us = epoch_micros(ts)
-    stats = df.groupBy(key).agg(
-        F.count("*").alias("_n"), F.min(us).alias("_t0"), F.max(us).alias("_t1")
+    hour = F.floor(epoch_micros(ts) / 3_600_000_000)
+    hourly = df.groupBy(key, hour.alias("_hour")).agg(F.count("*").alias("_n"))
+    before = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        hourly.withColumn("_all", F.sum("_n").over(Window.partitionBy(key)))
+        .withColumn("_b", F.floor(F.coalesce(F.sum("_n").over(before), F.lit(0)) / block_rows))
+        .filter(F.col("_all") > block_rows)
+        .groupBy(key, "_b").agg(F.min("_hour").alias("_hour"))
+        .groupBy(key).agg(F.collect_list("_hour").alias("_starts"))
     )
-    nblk = F.ceil(F.col("_n") / F.lit(block_rows))
-    hot = stats.filter(F.col("_n") > block_rows).select(
-        key,
-        "_t0",
-        (F.floor((F.col("_t1") - F.col("_t0")) / nblk) + 1).cast("long").alias("_len"),
-    )
-    out = df.join(F.broadcast(hot), key, "left")
-    blk = F.when(F.col("_len").isNull(), F.lit(0)).otherwise(F.floor((us - F.col("_t0")) / F.col("_len")))
-    return out.withColumn("_blk", blk.cast("long")).drop("_t0", "_len")
+    out = df.join(F.broadcast(starts), key, "left")
+    passed = F.size(F.filter("_starts", lambda start: start <= hour)) - 1
+    return out.withColumn("_blk", F.when(F.col("_starts").isNull(), 0).otherwise(passed).cast("long")).drop("_starts")
 
 
 def runs(

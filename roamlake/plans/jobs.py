@@ -8,6 +8,8 @@ scan through Catalyst.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,10 +25,11 @@ from roamlake.operators.spatial import (
     pairs_within_radius,
 )
 from roamlake.plans import marts
-from roamlake.session import cut_lineage
+from roamlake.session import cut_lineage, shared_dir
 from roamlake.sources import merge
 from roamlake.sources.dedup import earliest_per_event, latest_per_event
-from roamlake.sources.ingest import prepare_raw_events
+from roamlake.sources.ingest import land_raw_events
+from roamlake.sources.sinks import current_version, publish, read_published
 from roamlake.sources.tables import (
     read_cities,
     read_city_changes,
@@ -49,6 +52,18 @@ def towns_of(spark: SparkSession, lake_dir: str) -> TownIndex:
     return TownIndex(cities_of(spark, lake_dir))
 
 
+def store_of(spark: SparkSession, lake_dir: str) -> str:
+    """Where jobs publish what they make of a lake: a folder of its own under the shared one."""
+    return f"{shared_dir(spark)}/store/{zlib.crc32(lake_dir.encode()):08x}"
+
+
+def _published(df: DataFrame, lake_dir: str, table: str) -> DataFrame:
+    """Publish ``df`` as the current version of a stored table and return what was written."""
+    path = f"{store_of(df.sparkSession, lake_dir)}/{table}"
+    publish(df, path)
+    return read_published(df.sparkSession, path)
+
+
 # ---------------------------------------------------------------- spatial
 
 
@@ -106,15 +121,20 @@ def event_surrogate_key(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def user_profile_mart(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return marts.user_profile(events_of(spark, lake_dir), towns_of(spark, lake_dir))
+    """One row per user: current and home town, travel and local time; published."""
+    profile = marts.user_profile(events_of(spark, lake_dir), towns_of(spark, lake_dir))
+    return _published(profile, lake_dir, "user_profile")
 
 
 def zone_events_mart(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return marts.zone_events(events_of(spark, lake_dir), towns_of(spark, lake_dir))
+    """Event counts per month, week and town; published."""
+    return _published(marts.zone_events(events_of(spark, lake_dir), towns_of(spark, lake_dir)), lake_dir, "zone")
 
 
 def friend_recommendation_mart(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return marts.friend_recommendation(events_of(spark, lake_dir), towns_of(spark, lake_dir))
+    """Pairs of users to introduce to each other; published."""
+    pairs = marts.friend_recommendation(events_of(spark, lake_dir), towns_of(spark, lake_dir))
+    return _published(pairs, lake_dir, "friend_recommendation")
 
 
 # ---------------------------------------------------------------- tracks and stays
@@ -211,12 +231,13 @@ def travellers_away_from_home(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def user_profile_as_of(spark: SparkSession, lake_dir: str, as_of: str = "2024-07-01 00:00:00") -> DataFrame:
-    """The user profile as the lake held it at ``as_of`` (UTC)."""
+    """The user profile as the lake held it at ``as_of`` (UTC); one snapshot is kept per moment."""
     at = F.lit(as_of).cast("timestamp_ntz")
     raw = read_events(spark, table_path(lake_dir, "geo_events"))
     ev = latest_per_event(raw.filter((F.col("time_utc") < at) & (F.col("ingested_at") <= at)))
     p = marts.user_profile(ev, towns_of(spark, lake_dir))
-    return p.select(at.alias("as_of"), *p.columns)
+    snapshot = as_of.replace(":", "").replace(" ", "T")
+    return _published(p.select(at.alias("as_of"), *p.columns), lake_dir, f"user_profile_snapshots/as_of={snapshot}")
 
 
 def user_profile_closed_stays(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -349,11 +370,11 @@ def zone_local_hour_activity(spark: SparkSession, lake_dir: str) -> DataFrame:
     )
 
 
-def zone_active_users_approx(spark: SparkSession, lake_dir: str, lg_k: int = 12) -> DataFrame:
+def zone_active_users_approx(spark: SparkSession, lake_dir: str, lg_k: int = 14) -> DataFrame:
     """Approximate distinct users per (month, week, zone) from HLL sketches.
 
     The sketches keep exact hashes while a group is small, so small counts are
-    exact; large ones carry about 1.6% standard error at ``lg_k=12``.  The
+    exact; large ones carry about 0.8% standard error at ``lg_k=14``.  The
     sketches are mergeable, so coarser rollups can union them.
     """
     z = _zone_base(spark, lake_dir)
@@ -490,8 +511,8 @@ def _raw(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def event_quality_report(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Rows per landing date and defect."""
-    return quality.event_quality_report(_raw(spark, lake_dir))
+    """Rows per landing date and defect; published next to the raw layer's tables."""
+    return _published(quality.event_quality_report(_raw(spark, lake_dir)), lake_dir, "raw/events_quality")
 
 
 def late_arrival_report(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -530,8 +551,8 @@ def _delta(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def event_delta_merge(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Events after applying the next day's landing of upserts and deletes."""
-    return merge.merge_event_delta(_raw(spark, lake_dir), _delta(spark, lake_dir))
+    """Events after applying the next day's landing of upserts and deletes; published."""
+    return _published(merge.merge_event_delta(_raw(spark, lake_dir), _delta(spark, lake_dir)), lake_dir, "events_merged")
 
 
 def event_delta_audit(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -541,25 +562,31 @@ def event_delta_audit(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def city_change_merge(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The town dimension after its change feed."""
+    """The town dimension after its change feed; published."""
     changes = read_city_changes(spark, table_path(lake_dir, "city_changes"))
-    return merge.merge_city_changes(cities_of(spark, lake_dir), changes)
+    return _published(merge.merge_city_changes(cities_of(spark, lake_dir), changes), lake_dir, "cities_merged")
 
 
 def raw_event_ingest(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Deduplicated, validated events with their event_date (the raw layer's rows)."""
-    good, _ = prepare_raw_events(_raw(spark, lake_dir))
-    return good
+    """Land deduplicated, valid events by date and the others, with a reason, in quarantine."""
+    raw_layer = f"{store_of(spark, lake_dir)}/raw"
+    land_raw_events(_raw(spark, lake_dir), raw_layer)
+    return read_published(spark, f"{raw_layer}/events")
 
 
 def user_profile_incremental(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The user profile after the delta, recomputing only users the delta touches."""
+    """The published user profile after the delta, recomputing only users the delta touches.
+
+    A lake without a published profile gets one first.
+    """
     from roamlake.plans.refresh import refresh_profile
 
     raw, delta = _raw(spark, lake_dir), _delta(spark, lake_dir)
     towns = towns_of(spark, lake_dir)
-    before = marts.user_profile(latest_per_event(raw), towns)
-    return refresh_profile(before, raw, delta, towns)
+    profile = f"{store_of(spark, lake_dir)}/user_profile"
+    if current_version(spark, profile) is None:
+        publish(marts.user_profile(latest_per_event(raw), towns), profile)
+    return _published(refresh_profile(read_published(spark, profile), raw, delta, towns), lake_dir, "user_profile")
 
 
 def daily_mart_refresh(spark: SparkSession, lake_dir: str, out_root: str | None = None, processed_at=None) -> DataFrame:
@@ -569,7 +596,6 @@ def daily_mart_refresh(spark: SparkSession, lake_dir: str, out_root: str | None
     session's shared checkpoint folder.
     """
     from roamlake.plans.refresh import refresh_marts
-    from roamlake.session import shared_dir
 
     out_root = out_root or f"{shared_dir(spark)}/marts"
     return refresh_marts(spark, lake_dir, out_root, processed_at)

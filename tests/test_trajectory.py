@@ -57,3 +57,14 @@ def test_blocked_runs_equal_single_block_on_real_data(spark):
     a = trajectory.track_runs(trk, block_rows=5).select("event_id", "prev_city", "prev_time_utc", "stay_no")
     b = trajectory.track_runs(trk, block_rows=10**9).select("event_id", "prev_city", "prev_time_utc", "stay_no")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_blocks_stay_near_their_size_with_bursts_and_far_off_dates(spark):
+    from roamlake.operators.sequence import with_blocks
+
+    rows = spark.range(5000).selectExpr(
+        "1L as user_id", "id as event_id",
+        "timestamp_ntz'2024-01-01 00:00:00' + make_interval(0, 0, 0, 0, 0, cast(id * 2 as int)) as time_utc",
+    ).union(spark.sql("select 1L, -1L, timestamp_ntz'1970-01-02 00:00:00'"))
+    sizes = [r["count"] for r in with_blocks(rows, "user_id", "time_utc", 500).groupBy("_blk").count().collect()]
+    assert sum(sizes) == 5001 and max(sizes) <= 600
