@@ -28,8 +28,9 @@ SAMPLE_ROWS = 20_000
 PART_ROWS, PART_QUERIES = 4_096, 1_024
 #: Dimensions of a block, and how many standard deviations a partial distance may mislead by.
 BLOCK, TRUST = 16, 2.1
-#: The share of lists that a query probes, and the least number of them.
-PROBED_SHARE, PROBED_LEAST = 0.25, 8
+#: The share of lists that a query probes, and the least number of them.  Vectors without
+#: clusters need this many for nine of ten neighbours; for clustered ones it may be lowered.
+PROBED_SHARE, PROBED_LEAST = 0.8, 16
 
 
 @dataclass
@@ -178,14 +179,12 @@ def nearest_neighbours(
                 )
 
     found = queries.join(candidates, "list").select("queries", "candidates").mapInArrow(scanned, "query long, key long, score double")
-    best = Window.partitionBy("query").orderBy(F.desc("score"), "key")
     found = found.withColumn("n", F.rank().over(Window.partitionBy("query").orderBy(F.desc("score")))).where(F.col("n") <= k + 1)
     answers = (
         found.join(ids, "key").select("query", "score", F.explode("ids").alias("id"))
         .withColumn("n", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))).where(F.col("n") <= k + 1)
         .groupBy("query").agg(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("less"), "id"))).alias("answers"))
     )
-    del best
     asks = rows.where("asks").select(F.col("id").alias("query_id"), F.col("key").alias("query"))
     others = F.slice(F.filter("answers", lambda a: a["id"] != F.col("query_id")), 1, k)
     return (
