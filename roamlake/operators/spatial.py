@@ -7,10 +7,11 @@ Nearest town
     nearest one to some point of the cell: with c the cell centre and r the
     largest distance from c to the cell's corners, a town T qualifies when
     d(T, c) <= min_T' d(T', c) + 2r (triangle inequality).  An event then
-    measures only its cell's few candidates.  Events outside the grid use all
-    towns.  The answer is exact, ties go to the lower town name.  The grid has a
-    fixed maximum number of cells, so the index is small and is broadcast; its
-    size is checked before broadcasting and a shuffled join is used beyond it.
+    measures only its cell's few candidates.  A second, coarse grid covers the
+    rest of the globe.  The answer is exact, ties go to the lower town name.
+    The grids have a fixed maximum number of cells, so the index is small for
+    any usual number of towns and is broadcast; its size is checked before
+    broadcasting, and a salted, shuffled join is used beyond it.
 
 Pairs within a radius
     Positions become 3-D points on the sphere, floored into cubes whose side is
@@ -29,15 +30,18 @@ from pyspark.sql import functions as F
 
 from roamlake.functions.geo import EARTH_RADIUS_KM, haversine_km, is_located, within_box
 
-# Upper bound on grid cells of the nearest-town index.
+# Upper bound on cells of the fine grid of the nearest-town index.
 MAX_INDEX_CELLS = 20_000
 # Degrees added around the towns' bounding box before gridding it.
 INDEX_MARGIN_DEG = 2.0
+# Side of the cells that cover the globe outside the fine grid; a divisor of 180.
+GLOBE_CELL_DEG = 5
+# Cells and towns that a task measures against each other at once.
+CELLS_AT_ONCE, TOWNS_AT_ONCE = 500, 4_000
 # Largest index (cells x candidates) that is broadcast to the event scan.
 MAX_BROADCAST_CANDIDATES = 2_000_000
-# Towns are attached to the index as one array; beyond this many a different
-# method is needed and the index refuses to build.
-MAX_TOWNS = 200_000
+# Tasks that the events of one cell are dealt to when the index is not broadcast.
+CELL_SALT = 16
 
 
 def clean_towns(cities: DataFrame) -> DataFrame:
@@ -59,24 +63,26 @@ def _town_struct() -> Column:
 class TownIndex:
     """Grid of candidate towns for nearest-town lookups; see the module notes."""
 
-    def __init__(self, cities: DataFrame, max_cells: int = MAX_INDEX_CELLS):
-        towns = clean_towns(cities)
-        stats = towns.agg(
+    def __init__(
+        self,
+        cities: DataFrame,
+        max_cells: int = MAX_INDEX_CELLS,
+        max_broadcast: int = MAX_BROADCAST_CANDIDATES,
+    ):
+        self.towns = clean_towns(cities).distinct()
+        self.max_broadcast = max_broadcast
+        self.grid = None
+        self._index = None
+        self._count = None
+        stats = self.towns.agg(
             F.count("*").alias("n"),
             F.min("latitude").alias("lat0"),
             F.max("latitude").alias("lat1"),
             F.min("longitude").alias("lon0"),
             F.max("longitude").alias("lon1"),
         ).first()
-        if stats["n"] > MAX_TOWNS:
-            raise ValueError(f"{stats['n']} towns exceed the nearest-town index limit {MAX_TOWNS}")
         self.n_towns = stats["n"]
-        self.towns = towns
-        # All towns sorted by name, as one value evaluated once per query.
-        self.all_towns = towns.select(F.array_sort(F.collect_list(_town_struct()))).scalar()
         if self.n_towns == 0:
-            self.grid = None
-            self._index = None
             return
         lat0 = max(-90.0, stats["lat0"] - INDEX_MARGIN_DEG)
         lat1 = min(90.0, stats["lat1"] + INDEX_MARGIN_DEG)
@@ -86,71 +92,86 @@ class TownIndex:
         nlat = max(1, math.ceil((lat1 - lat0) / res))
         nlon = max(1, math.ceil((lon1 - lon0) / res))
         self.grid = (lat0, lon0, res, nlat, nlon)
-        self._index = None
 
     def cell_of(self, lat="latitude", lon="longitude") -> Column:
-        """Grid cell of a point; -1 outside the grid, NULL when not located."""
+        """Cell of a point, in the fine grid or else in the coarse one; NULL when not located."""
         lat = F.col(lat) if isinstance(lat, str) else lat
         lon = F.col(lon) if isinstance(lon, str) else lon
-        if self.grid is None:
-            return F.when(is_located(lat, lon), F.lit(-1).cast("long"))
         lat0, lon0, res, nlat, nlon = self.grid
         i = F.floor((lat - F.lit(lat0)) / F.lit(res))
         j = F.floor((lon - F.lit(lon0)) / F.lit(res))
         inside = (i >= 0) & (i < nlat) & (j >= 0) & (j < nlon)
-        return F.when(is_located(lat, lon), F.when(inside, i * nlon + j).otherwise(F.lit(-1)).cast("long"))
+        # A latitude beyond a pole goes on down the opposite meridian.
+        north = F.degrees(F.asin(F.sin(F.radians(lat)))) + 90
+        east = F.pmod(lon + F.when(F.cos(F.radians(lat)) < 0, 360.0).otherwise(180.0), F.lit(360.0))
+        rows, columns = 180 // GLOBE_CELL_DEG, 360 // GLOBE_CELL_DEG
+        gi = F.least(F.floor(north / GLOBE_CELL_DEG), F.lit(rows - 1))
+        gj = F.least(F.floor(east / GLOBE_CELL_DEG), F.lit(columns - 1))
+        cell = F.when(inside, i * nlon + j).otherwise(nlat * nlon + gi * columns + gj)
+        return F.when(is_located(lat, lon), cell.cast("long"))
 
     def index(self, spark: SparkSession) -> DataFrame:
-        """(cell, candidates) for every grid cell; candidates sorted by town name.
+        """(cell, candidates) for every cell of both grids.
 
-        The grid cells are a Spark range split over tasks; each task measures
-        its cells against the towns with numpy.  The town list is shipped to
-        the tasks once (its size is checked in the constructor).
+        Towns are packed into chunks, and every chunk meets every block of
+        cells in a task of its own, so that a task holds a bounded number of
+        both.  A chunk leaves the towns that its own nearest one does not rule
+        out; the nearest of all chunks then decides.
         """
         if self._index is not None:
             return self._index
-        lat0, lon0, res, nlat, nlon = self.grid
-        towns = sorted(
-            (r["city"], r["latitude"], r["longitude"], r["timezone"]) for r in self.towns.collect()
+        _, _, _, nlat, nlon = self.grid
+        cells = nlat * nlon + (180 // GLOBE_CELL_DEG) * (360 // GLOBE_CELL_DEG)
+        chunk = F.pmod(F.xxhash64("city", "latitude", "longitude"), F.lit(math.ceil(self.n_towns / TOWNS_AT_ONCE)))
+        blocks = F.sequence(*[F.lit(x).cast("long") for x in (0, cells - 1, CELLS_AT_ONCE)])
+        measured = (
+            self.towns.groupBy(chunk.alias("chunk"))
+            .agg(F.collect_list(_town_struct()).alias("towns"))
+            .select("towns", F.explode(blocks).alias("first"))
+            .repartition(min(64, math.ceil(cells / CELLS_AT_ONCE)), "first", F.size("towns"))
+            .mapInArrow(
+                _cell_candidates(self.grid, cells),
+                "cell long, reach double, candidates array<struct<city:string,latitude:double,"
+                "longitude:double,timezone:string,km:double>>",
+            )
         )
-        schema = (
-            "cell long, candidates array<struct<city:string,latitude:double,"
-            "longitude:double,timezone:string>>"
+        merged = measured.groupBy("cell").agg(
+            F.first("reach").alias("reach"), F.flatten(F.collect_list("candidates")).alias("candidates")
         )
-        build = _cell_candidates(towns, lat0, lon0, res, nlon)
-        n = nlat * nlon
-        cells = spark.range(0, n, 1, max(1, min(64, n // 2000)))
-        self._index = cells.mapInPandas(build, schema).persist()
+        merged = merged.withColumn("least", F.array_min(F.col("candidates.km")))
+        # Margin against rounding in the bound: a millionth relative plus a metre.
+        bound = (F.col("least") + F.col("reach")) * (1 + 1e-6) + 1e-3
+        near = F.filter("candidates", lambda t: t["km"] <= bound)
+        self._index = merged.select("cell", F.transform(near, lambda t: t.dropFields("km")).alias("candidates")).persist()
         return self._index
 
     def nearest(self, df: DataFrame, lat="latitude", lon="longitude", prefix: str = "") -> DataFrame:
         """Add ``<prefix>city``, ``<prefix>distance_km`` and ``<prefix>city_timezone``.
 
-        Unlocated rows get NULLs; the row count never changes.
+        Unlocated rows, and all rows where there are no towns, get NULLs; the
+        row count never changes.
         """
-        spark = df.sparkSession
-        out_city, out_d, out_tz = f"{prefix}city", f"{prefix}distance_km", f"{prefix}city_timezone"
+        names = [f"{prefix}city", f"{prefix}distance_km", f"{prefix}city_timezone"]
+        if self.grid is None:
+            kinds = ("string", "double", "string")
+            return df.withColumns({n: F.lit(None).cast(kind) for n, kind in zip(names, kinds, strict=True)})
         latc = F.col(lat) if isinstance(lat, str) else lat
         lonc = F.col(lon) if isinstance(lon, str) else lon
+        index = self.index(df.sparkSession)
         tmp = df.withColumn("_cell", self.cell_of(latc, lonc))
-        if self.grid is None:
-            cands = self.all_towns
-            joined = tmp.withColumn("_towns", self.all_towns)
-            cands = F.col("_towns")
+        if self.candidate_count(df.sparkSession) <= self.max_broadcast:
+            joined = tmp.join(F.broadcast(index), tmp["_cell"] == index["cell"], "left")
         else:
-            index = self.index(spark)
-            total = self.candidate_count(spark)
-            right = F.broadcast(index) if total <= MAX_BROADCAST_CANDIDATES else index
-            joined = tmp.join(right, tmp["_cell"] == right["cell"], "left").drop("cell")
-            # Events outside the grid measure every town.
-            joined = joined.withColumn(
-                "candidates",
-                F.when(F.col("_cell") == -1, self.all_towns).otherwise(F.col("candidates")),
+            # A busy cell is dealt to several tasks, and unlocated rows, which match nothing, to all.
+            turn = F.xxhash64(*[c for c, kind in df.dtypes if "<" not in kind])
+            tmp = tmp.withColumns(
+                {"_key": F.coalesce("_cell", -1 - F.pmod(turn, F.lit(1 << 20))), "_turn": F.pmod(turn, F.lit(CELL_SALT))}
             )
-            cands = F.col("candidates")
+            index = index.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(CELL_SALT - 1))))
+            joined = tmp.join(index, (tmp["_key"] == index["cell"]) & (tmp["_turn"] == index["_salt"]), "left")
         best = F.array_min(
             F.transform(
-                cands,
+                "candidates",
                 lambda t: F.struct(
                     haversine_km(latc, lonc, t["latitude"], t["longitude"]).alias("d"),
                     t["city"].alias("city"),
@@ -159,70 +180,67 @@ class TownIndex:
             )
         )
         joined = joined.withColumn("_best", F.when(F.col("_cell").isNotNull(), best))
-        out = joined.withColumns(
-            {
-                out_city: F.col("_best.city"),
-                out_d: F.col("_best.d"),
-                out_tz: F.col("_best.tz"),
-            }
-        )
-        drop = ["_cell", "_best", "_towns", "candidates"]
-        return out.drop(*drop)
+        found = {n: F.col(f"_best.{part}") for n, part in zip(names, ("city", "d", "tz"), strict=True)}
+        return joined.withColumns(found).drop("_cell", "_key", "_turn", "_salt", "cell", "candidates", "_best")
 
     def candidate_count(self, spark: SparkSession) -> int:
-        if not hasattr(self, "_count"):
-            self._count = (
-                self.index(spark).agg(F.sum(F.size("candidates") + 1)).first()[0] or 0
-            )
+        if self._count is None:
+            self._count = self.index(spark).agg(F.sum(F.size("candidates") + 1)).first()[0] or 0
         return self._count
 
 
-def _cell_candidates(towns, lat0, lon0, res, nlon):
-    """A mapInPandas function: grid cell ids -> candidate towns per cell."""
+def _cell_candidates(grid: tuple, cells: int):
+    """A mapInArrow function: (towns, first cell of a block) -> candidate towns per cell."""
 
-    radius = EARTH_RADIUS_KM
+    radius, at_once, globe_side = EARTH_RADIUS_KM, CELLS_AT_ONCE, GLOBE_CELL_DEG
+    lat0, lon0, res, nlat, nlon = grid
 
     # Self-contained (nothing imported from this package), so that tasks can
     # run it without the package installed on the executors.
     def build(batches):
         import numpy as np
-        import pandas as pd
+        import pyarrow as pa
 
-        def _haversine_np(lat1, lon1, lat2, lon2):
+        def km(lat1, lon1, lat2, lon2):
             p1, p2 = np.radians(lat1), np.radians(lat2)
             a = np.sin((p2 - p1) / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(
                 (np.radians(lon2) - np.radians(lon1)) / 2
             ) ** 2
-            a = np.minimum(a, 1.0)
+            a = np.clip(a, 0.0, 1.0)
             return 2 * radius * np.arctan2(np.sqrt(a), np.sqrt(1 - a))
 
-        tlat = np.array([t[1] for t in towns], dtype=float)
-        tlon = np.array([t[2] for t in towns], dtype=float)
-        recs = [{"city": t[0], "latitude": t[1], "longitude": t[2], "timezone": t[3]} for t in towns]
-        for pdf in batches:
-            cell = pdf["id"].to_numpy()
-            la0 = lat0 + (cell // nlon) * res
-            lo0 = lon0 + (cell % nlon) * res
-            clat, clon = la0 + res / 2, lo0 + res / 2
-            r = np.zeros(len(cell))
-            for dl in (0.0, res):
-                for dn in (0.0, res):
-                    r = np.maximum(r, _haversine_np(clat, clon, np.minimum(la0 + dl, 90.0), lo0 + dn))
-            d = _haversine_np(clat[:, None], clon[:, None], tlat[None, :], tlon[None, :])
-            # Margin against rounding in the bound: a millionth relative plus a metre.
-            bound = (d.min(axis=1) + 2 * r) * (1 + 1e-6) + 1e-3
-            keep = d <= bound[:, None]
-            cands = [[recs[k] for k in np.flatnonzero(row)] for row in keep]
-            yield pd.DataFrame({"cell": cell, "candidates": cands})
+        for batch in batches:
+            for towns, first in zip(batch.column("towns"), batch.column("first").to_pylist(), strict=True):
+                towns = towns.values
+                cell = np.arange(first, min(first + at_once, cells))
+                fine, rest = cell < nlat * nlon, cell - nlat * nlon
+                side = np.where(fine, res, globe_side)
+                south = np.where(fine, lat0 + cell // nlon * res, rest // (360 // globe_side) * globe_side - 90)
+                west = np.where(fine, lon0 + cell % nlon * res, rest % (360 // globe_side) * globe_side - 180)
+                lat, lon = south + side / 2, west + side / 2
+                r = np.maximum(
+                    km(lat, lon, south, west), km(lat, lon, np.minimum(south + side, 90.0), west)
+                )
+                d = km(
+                    lat[:, None], lon[:, None], towns.field("latitude").to_numpy(), towns.field("longitude").to_numpy()
+                )
+                keep = d <= ((d.min(axis=1) + 2 * r) * (1 + 1e-6) + 1e-3)[:, None]
+                ends = np.concatenate(([0], np.cumsum(keep.sum(axis=1)))).astype(np.int32)
+                kept = towns.take(pa.array(np.nonzero(keep)[1]))
+                kept = pa.StructArray.from_arrays(
+                    [*kept.flatten(), pa.array(d[keep])], ["city", "latitude", "longitude", "timezone", "km"]
+                )
+                yield pa.record_batch(
+                    {
+                        "cell": pa.array(cell),
+                        "reach": pa.array(2 * r),
+                        "candidates": pa.ListArray.from_arrays(pa.array(ends), kept),
+                    }
+                )
 
     return build
 
 
-def nearest_town(df: DataFrame, cities: DataFrame, lat="latitude", lon="longitude", prefix: str = "") -> DataFrame:
-    """Each row with its nearest town by haversine distance; see :class:`TownIndex`."""
-    return TownIndex(cities).nearest(df, lat, lon, prefix)
-
-
 def box_cells(lat: Column, lon: Column, deg: float):
     return F.floor(lat / F.lit(deg)).cast("long"), F.floor(lon / F.lit(deg)).cast("long")
 
@@ -266,8 +284,8 @@ def box_matches(events: DataFrame, cities: DataFrame, deg: float = 0.01) -> Data
         & (ev["_bj"] == town_cells["_bj"])
         & within_box(ev["latitude"], ev["longitude"], town_cells["city_latitude"], town_cells["city_longitude"], deg)
     )
-    # 25 rows per town: the town table is a bounded dimension.
-    return ev.join(F.broadcast(town_cells), cond, "left").drop(ev["_bi"]).drop(ev["_bj"]).drop(
+    # Whether the town side is small enough to broadcast is left to Spark, which knows its size.
+    return ev.join(town_cells, cond, "left").drop(ev["_bi"]).drop(ev["_bj"]).drop(
         town_cells["_bi"]
     ).drop(town_cells["_bj"])
 

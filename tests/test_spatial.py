@@ -1,6 +1,7 @@
 import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from roamlake.operators.spatial import TownIndex, box_matches, fill_positions, pairs_within_radius
@@ -47,6 +48,32 @@ def test_nearest_equals_brute_force(spark):
         assert abs(got[i][1] - best[0]) < 1e-6
 
 
+def test_many_towns_equal_brute_force_in_both_joins(spark):
+    draw = np.random.default_rng(3)
+    lat, lon = draw.uniform(-44, -10, 5000), draw.uniform(113, 154, 5000)
+    towns = [(f"T{i:04d}", float(a), float(b), None) for i, (a, b) in enumerate(zip(lat, lon, strict=True))]
+    # Most points share one cell; some lie far out, beyond a pole or the date line.
+    points = [(i, -33.0 + i / 1e5, 151.0) for i in range(300)]
+    points += [(1000 + i, float(a), float(b)) for i, (a, b) in enumerate(draw.uniform((-90, -180), (90, 180), (300, 2)))]
+    points += [(2000, 95.0, 10.0), (2001, -30.0, 190.0), (2002, 90.0, 0.0), (2003, None, None), (2004, None, 1.0)]
+    events = spark.createDataFrame(points, "event_id long, latitude double, longitude double")
+    want = {}
+    for i, a, b in points:
+        if a is not None and b is not None:
+            p, q = np.radians(a), np.radians(lat)
+            x = np.sin((q - p) / 2) ** 2 + np.cos(p) * np.cos(q) * np.sin(np.radians(lon - b) / 2) ** 2
+            want[i] = towns[int(np.argmin(x))][0]
+    for limit in (10**9, 0):
+        found = TownIndex(_cities(spark, towns), max_broadcast=limit).nearest(events).collect()
+        assert len(found) == len(points)
+        assert {r["event_id"]: r["city"] for r in found if r["city"]} == want
+
+
+def test_no_towns(spark):
+    events = spark.createDataFrame([(1, 0.0, 0.0)], "event_id long, latitude double, longitude double")
+    assert TownIndex(_cities(spark, [])).nearest(events).collect() == [(1, 0.0, 0.0, None, None, None)]
+
+
 def test_pairs_within_radius_equals_brute_force(spark):
     rnd = random.Random(11)
     pts = []
