@@ -11,22 +11,23 @@ from roamlake.session import cut_lineage
 def connected_components(links: DataFrame) -> DataFrame:
     """One row (node, root) per node of `links` (a, b); nodes share a root when linked.
 
-    In each step every node moves to the neighbour, or stays at itself, that comes first in
-    an order shuffled anew, and links are drawn between the places moved to.  A constant
-    share of the nodes vanishes in each step, chains and stars alike, so the number of steps
-    grows with the logarithm of the longest chain.  Links of a node with itself or with a
-    null are ignored.
+    In each step every node moves to the node, at most two links away, that comes first in an
+    order shuffled anew, and links are drawn between the places moved to.  A star becomes one
+    node in one step, and a constant share of the nodes of a chain vanishes, so the number of
+    steps grows with the logarithm of the longest chain.  Links of a node with itself or with
+    a null are ignored.
     """
     links = cut_lineage(links.where("a <> b").select("a", "b").distinct(), "links")
     roots = None
     step = 0
     while not links.isEmpty():
         step += 1
-        first = F.min(F.struct(F.xxhash64("to", F.lit(step)).alias("turn"), "to"))["to"]
-        ways = links.select("a", F.explode(F.array("a", "b")).alias("to")).union(
-            links.select(F.col("b").alias("a"), F.explode(F.array("a", "b")).alias("to"))
-        )
-        moves = cut_lineage(ways.groupBy(F.col("a").alias("node")).agg(first.alias("root")), "moves")
+        ways = links.select("a", "b").union(links.select("b", "a"))
+        turn = F.struct(F.xxhash64("b", F.lit(step)).alias("turn"), F.col("b").alias("to"))
+        own = F.struct(F.xxhash64("a", F.lit(step)).alias("turn"), F.col("a").alias("to"))
+        near = ways.groupBy("a").agg(F.least(F.min(turn), F.min(own)).alias("first")).withColumnRenamed("a", "b")
+        moves = ways.join(near, "b").groupBy(F.col("a").alias("node")).agg(F.min("first")["to"].alias("root"))
+        moves = cut_lineage(moves, "moves")
         if roots is None:
             roots = moves
         else:
