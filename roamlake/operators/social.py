@@ -1,9 +1,9 @@
 """The social graph: channel membership, contacts, last positions and pairs.
 
 Pair generation inside a channel is quadratic in its size, and a few channels
-hold users everywhere.  Members of each channel are split into ``salt``
-buckets by a hash of the user id, and bucket pairs (i <= j) are joined, so one
-channel's pairs spread over salt x (salt + 1) / 2 tasks instead of one.
+hold users everywhere.  Members of each channel are split into buckets of
+bounded size by a hash of the user id, and bucket pairs (i <= j) are joined, so
+no join key has more than a set number of pairs.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from roamlake.functions.geo import is_located
 from roamlake.functions.keys import canonical_pair
 
-# Buckets per channel for the salted self-join of members.
-DEFAULT_SALT = 8
+# Members of a channel that meet under one key of the self-join; its pairs are at most the square.
+BUCKET_MEMBERS = 1_000
 
 
 def channel_members(events: DataFrame, min_events: int = 1) -> DataFrame:
@@ -30,29 +30,26 @@ def channel_members(events: DataFrame, min_events: int = 1) -> DataFrame:
     return g.filter(F.col("subscriptions") >= min_events)
 
 
-def member_pairs(members: DataFrame, salt: int = DEFAULT_SALT) -> DataFrame:
+def member_pairs(members: DataFrame, bucket_members: int = BUCKET_MEMBERS) -> DataFrame:
     """Unordered pairs sharing at least one channel, with ``shared_channels``.
 
-    Members of a channel fall into ``salt`` buckets.  The join key is
-    (channel, i, j) with i <= j: a member of bucket b meets keys (b, j) for
-    j >= b as the left side and keys (i, b) for i <= b as the right side, so
-    every key pairs one bucket with one bucket and a large channel's pairs
-    spread evenly over salt x (salt + 1) / 2 tasks.  Each unordered pair is
-    produced once per shared channel.
+    Members of a channel fall into buckets of about ``bucket_members``.  The
+    join key is (channel, i, j) with i <= j: a member of bucket b meets keys
+    (b, j) for j >= b as the left side and keys (i, b) for i <= b as the right
+    side, so every key pairs one bucket with one bucket, however large the
+    channel is.  Each unordered pair is produced once per shared channel.
     """
-    m = members.select("channel_id", "user_id").withColumn(
-        "_b", F.pmod(F.xxhash64("user_id"), F.lit(salt)).cast("int")
+    buckets = members.groupBy("channel_id").agg(F.ceil(F.count("*") / bucket_members).cast("int").alias("_n"))
+    m = members.select("channel_id", "user_id").join(buckets, "channel_id").withColumn(
+        "_b", F.pmod(F.xxhash64("user_id"), F.col("_n")).cast("int")
     )
-    buckets = F.array(*[F.lit(i) for i in range(salt)])
-    left = (
-        m.select("channel_id", F.col("user_id").alias("user_left"), F.col("_b").alias("_i"),
-                 F.explode(buckets).alias("_j"))
-        .filter(F.col("_j") >= F.col("_i"))
+    left = m.select(
+        "channel_id", F.col("user_id").alias("user_left"), F.col("_b").alias("_i"),
+        F.explode(F.sequence(F.col("_b"), F.col("_n") - 1)).alias("_j"),
     )
-    right = (
-        m.select("channel_id", F.col("user_id").alias("user_right"), F.col("_b").alias("_j"),
-                 F.explode(buckets).alias("_i"))
-        .filter(F.col("_i") <= F.col("_j"))
+    right = m.select(
+        "channel_id", F.col("user_id").alias("user_right"), F.col("_b").alias("_j"),
+        F.explode(F.sequence(F.lit(0), F.col("_b"))).alias("_i"),
     )
     j = left.join(right, ["channel_id", "_i", "_j"])
     # Inside one bucket both orders meet: keep user_left < user_right there.

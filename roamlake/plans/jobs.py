@@ -478,29 +478,29 @@ def channel_geo_reach(spark: SparkSession, lake_dir: str) -> DataFrame:
 def recommendation_funnel(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Pairs surviving each recommendation rule in turn."""
     ev = events_of(spark, lake_dir)
-    pairs = social.member_pairs(social.channel_members(ev)).select("user_left", "user_right")
-    uncontacted = social.exclude_contacts(pairs, social.contact_edges(ev))
     pos = social.last_position(ev)
-    located = pos.select("user_id")
-    both = uncontacted.join(located.withColumnRenamed("user_id", "user_left"), "user_left", "left_semi").join(
-        located.withColumnRenamed("user_id", "user_right"), "user_right", "left_semi"
-    )
-    near = pairs_within_radius(pos, marts.FRIEND_RADIUS_KM).select("user_left", "user_right")
-    within = both.join(near, ["user_left", "user_right"], "left_semi")
-    steps = [
-        (1, "shared_channel", pairs),
-        (2, "never_contacted", uncontacted),
-        (3, "both_located", both),
-        (4, "within_radius", within),
-    ]
-    parts = [
-        df.agg(F.count("*").alias("pairs")).select(F.lit(i).alias("step"), F.lit(name).alias("stage"), "pairs")
-        for i, name, df in steps
+    both = ["user_left", "user_right"]
+    left, right = (pos.select(F.col("user_id").alias(side), F.lit(True).alias(f"{side}_located")) for side in both)
+    contacted = social.contact_edges(ev).select(*both, F.lit(True).alias("contacted"))
+    near = pairs_within_radius(pos, marts.FRIEND_RADIUS_KM).select(*both, F.lit(True).alias("near"))
+    # The pairs are built once; each carries what the rules ask, and one aggregate counts them.
+    pairs = social.member_pairs(social.channel_members(ev)).select(*both)
+    pairs = pairs.join(contacted, both, "left").join(near, both, "left")
+    pairs = pairs.join(left, "user_left", "left").join(right, "user_right", "left")
+    fresh = F.col("contacted").isNull()
+    located = F.col("user_left_located").isNotNull() & F.col("user_right_located").isNotNull()
+    steps = {
+        "shared_channel": F.lit(True),
+        "never_contacted": fresh,
+        "both_located": fresh & located,
+        "within_radius": fresh & located & F.col("near").isNotNull(),
+    }
+    counts = pairs.agg(*[F.count_if(passed).alias(stage) for stage, passed in steps.items()])
+    rows = [
+        F.struct(F.lit(i).alias("step"), F.lit(stage).alias("stage"), F.col(stage).alias("pairs"))
+        for i, stage in enumerate(steps, 1)
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return counts.select(F.inline(F.array(*rows)))
 
 
 # ---------------------------------------------------------------- data quality

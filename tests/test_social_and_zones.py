@@ -48,7 +48,7 @@ def test_salted_member_pairs_equal_naive(spark):
     members = spark.createDataFrame(
         [(c, u) for c in range(4) for u in range(c * 7, c * 7 + 40)] + [(9, 1), (9, 2)], "channel_id long, user_id long"
     )
-    salted = social.member_pairs(members, salt=5)
+    salted = social.member_pairs(members, bucket_members=9)
     a, b = members.alias("a"), members.alias("b")
     naive = (
         a.join(b, (F.col("a.channel_id") == F.col("b.channel_id")) & (F.col("a.user_id") < F.col("b.user_id")))
