@@ -16,13 +16,16 @@ Nearest town
 Pairs within a radius
     Positions become 3-D points on the sphere, floored into cubes whose side is
     the radius.  A chord is never longer than its arc, so two users within the
-    radius lie in the same or adjacent cubes: one side is exploded to its 27
-    neighbouring cubes and equi-joined with the other, then filtered by the
-    exact haversine distance.  Poles and the antimeridian need no special case.
+    radius lie in the same or adjacent cubes.  Points are joined along the list of
+    adjacent cubes that both hold points, then filtered by the exact haversine
+    distance.  Points of a crowded cube fall into buckets of bounded size, and
+    each join key pairs one bucket with one bucket, however crowded a place is.
+    Poles and the antimeridian need no special case.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +39,8 @@ MAX_INDEX_CELLS = 20_000
 INDEX_MARGIN_DEG = 2.0
 # Side of the cells that cover the globe outside the fine grid; a divisor of 180.
 GLOBE_CELL_DEG = 5
+# Points of a cube that meet others under one key of the radius search.
+BUCKET_POINTS = 1_000
 # Cells and towns that a task measures against each other at once.
 CELLS_AT_ONCE, TOWNS_AT_ONCE = 500, 4_000
 # Largest index (cells x candidates) that is broadcast to the event scan.
@@ -304,90 +309,75 @@ def pairs_within_radius(
     lat: str = "latitude",
     lon: str = "longitude",
     probe: DataFrame | None = None,
+    group: str | None = None,
+    bucket_points: int = BUCKET_POINTS,
 ) -> DataFrame:
     """All unordered pairs (``user_left`` < ``user_right``) of rows of ``positions``
     at most ``radius_km`` apart by haversine distance, with ``distance_km``.
 
-    ``positions`` holds one located row per key.  See the module notes for the
-    cube grid; the exact distance is the filter, so the result equals brute
-    force.  With ``probe`` (a DataFrame of keys in column ``key``) only pairs
-    with at least one probed key are searched: the exploded side is limited to
-    the probed positions, so the work follows the probe, not the whole table.
+    ``positions`` holds one row per key, or per key and ``group`` if that column
+    is named; then only rows of one group meet, and a pair is reported once
+    however many groups it shares.  It is read several times, so it should be a
+    written table.  See the module notes for the cubes and their buckets; the
+    exact distance is the filter, so the result equals brute force.  With
+    ``probe`` (a DataFrame of keys in column ``key``) only pairs with at least
+    one probed key are searched, and the work follows the probe.
     """
-    if probe is not None:
-        return _probe_pairs(positions, probe, radius_km, key, lat, lon)
     side = radius_km * (1 + 1e-9) + 1e-9
-    x, y, z = unit_xyz(F.col(lat), F.col(lon))
-    pts = positions.filter(is_located(lat, lon)).select(
-        F.col(key).alias("_k"),
-        F.col(lat).alias("_lat"),
-        F.col(lon).alias("_lon"),
-        F.floor(x / side).cast("long").alias("_cx"),
-        F.floor(y / side).cast("long").alias("_cy"),
-        F.floor(z / side).cast("long").alias("_cz"),
+    axes = dict(zip("xyz", unit_xyz(F.col(lat), F.col(lon)), strict=True))
+    cube = [F.floor(at / side).cast("long").alias(axis) for axis, at in axes.items()]
+    located = positions.filter(is_located(lat, lon))
+    if group:
+        located = located.filter(F.col(group).isNotNull())
+        cube.append(F.col(group).alias("group"))
+    points = located.select(
+        F.col(key).alias("_k"), F.col(lat).alias("_lat"), F.col(lon).alias("_lon"), F.struct(*cube).alias("cube")
     )
-    offs = F.array(F.lit(-1), F.lit(0), F.lit(1))
-    left = (
-        pts.withColumn("_dx", F.explode(offs))
-        .withColumn("_dy", F.explode(offs))
-        .withColumn("_dz", F.explode(offs))
-        .select(
-            F.col("_k").alias("user_left"),
-            F.col("_lat").alias("l_lat"),
-            F.col("_lon").alias("l_lon"),
-            (F.col("_cx") + F.col("_dx")).alias("_cx"),
-            (F.col("_cy") + F.col("_dy")).alias("_cy"),
-            (F.col("_cz") + F.col("_dz")).alias("_cz"),
+    probed = points
+    if probe is not None:
+        probed = points.join(probe.select(F.col(key).alias("_k")).distinct(), "_k", "left_semi")
+
+    # Two cubes meet from one side only, unless the probed points are one side.
+    steps = [d for d in itertools.product((-1, 0, 1), repeat=3) if probe is not None or d >= (0, 0, 0)]
+    moved = [
+        F.struct(
+            *[(F.col(f"cube.{axis}") + by).alias(axis) for axis, by in zip("xyz", d, strict=True)],
+            *([F.col("cube.group")] if group else []),
         )
+        for d in steps
+    ]
+    buckets = points.groupBy("cube").agg(F.ceil(F.count("*") / bucket_points).cast("int").alias("n"))
+    meetings = (
+        buckets.select("cube", F.col("n").alias("n_cube"), F.explode(F.array(*moved)).alias("other"))
+        .join(buckets.select(F.col("cube").alias("other"), F.col("n").alias("n_other")), "other")
     )
-    right = pts.select(
-        F.col("_k").alias("user_right"),
-        F.col("_lat").alias("r_lat"),
-        F.col("_lon").alias("r_lon"),
-        "_cx",
-        "_cy",
-        "_cz",
-    )
-    pairs = left.join(right, ["_cx", "_cy", "_cz"]).filter(F.col("user_left") < F.col("user_right"))
-    pairs = pairs.withColumn("distance_km", haversine_km("l_lat", "l_lon", "r_lat", "r_lon"))
-    return pairs.filter(F.col("distance_km") <= F.lit(radius_km)).select(
-        "user_left", "user_right", "distance_km"
-    )
+    if probe is not None:
+        meetings = meetings.join(probed.select("cube").distinct(), "cube", "left_semi")
 
+    def bucket(n: str) -> Column:
+        return F.pmod(F.xxhash64("_k"), F.col(n)).cast("int")
 
-def _probe_pairs(positions, probe, radius_km, key, lat, lon) -> DataFrame:
-    side = radius_km * (1 + 1e-9) + 1e-9
-    x, y, z = unit_xyz(F.col(lat), F.col(lon))
-    pts = positions.filter(is_located(lat, lon)).select(
-        F.col(key).alias("_k"),
-        F.col(lat).alias("_lat"),
-        F.col(lon).alias("_lon"),
-        F.floor(x / side).cast("long").alias("_cx"),
-        F.floor(y / side).cast("long").alias("_cy"),
-        F.floor(z / side).cast("long").alias("_cz"),
+    def every(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
+    one = probed.join(meetings, "cube").select(
+        F.col("_k").alias("a"), F.col("_lat").alias("a_lat"), F.col("_lon").alias("a_lon"),
+        "cube", "other", bucket("n_cube").alias("i"), every("n_other").alias("j"),
     )
-    offs = F.array(F.lit(-1), F.lit(0), F.lit(1))
-    probed = pts.join(probe.select(F.col(key).alias("_k")).distinct(), "_k", "left_semi")
-    left = (
-        probed.withColumn("_dx", F.explode(offs))
-        .withColumn("_dy", F.explode(offs))
-        .withColumn("_dz", F.explode(offs))
-        .select(
-            F.col("_k").alias("_a"), F.col("_lat").alias("a_lat"), F.col("_lon").alias("a_lon"),
-            (F.col("_cx") + F.col("_dx")).alias("_cx"),
-            (F.col("_cy") + F.col("_dy")).alias("_cy"),
-            (F.col("_cz") + F.col("_dz")).alias("_cz"),
-        )
+    two = points.withColumnRenamed("cube", "other").join(meetings, "other").select(
+        F.col("_k").alias("b"), F.col("_lat").alias("b_lat"), F.col("_lon").alias("b_lon"),
+        "cube", "other", every("n_cube").alias("i"), bucket("n_other").alias("j"),
+    )
+    once = (F.col("a") < F.col("b")) | ((F.col("cube") != F.col("other")) & (F.col("a") != F.col("b")))
+    pairs = (
+        one.join(two, ["cube", "other", "i", "j"])
+        .filter(F.col("a") != F.col("b") if probe is not None else once)
+        .withColumn("distance_km", haversine_km("a_lat", "a_lon", "b_lat", "b_lon"))
+        .filter(F.col("distance_km") <= F.lit(radius_km))
+        .select(F.least("a", "b").alias("user_left"), F.greatest("a", "b").alias("user_right"), "distance_km")
     )
-    right = pts.select(F.col("_k").alias("_b"), F.col("_lat").alias("b_lat"), F.col("_lon").alias("b_lon"),
-                       "_cx", "_cy", "_cz")
-    j = left.join(right, ["_cx", "_cy", "_cz"]).filter(F.col("_a") != F.col("_b"))
-    j = j.withColumn("distance_km", haversine_km("a_lat", "a_lon", "b_lat", "b_lon"))
-    j = j.filter(F.col("distance_km") <= F.lit(radius_km))
-    # A pair of two probed keys is found from both ends; keep one.
-    return j.select(
-        F.least("_a", "_b").alias("user_left"), F.greatest("_a", "_b").alias("user_right"), "distance_km"
-    ).dropDuplicates(["user_left", "user_right"])
+    # Two probed keys find each other from both ends, and a pair can share several groups.
+    return pairs.dropDuplicates(["user_left", "user_right"]) if group or probe is not None else pairs
 
 
 def overlapping_boxes(cities: DataFrame, deg: float = 0.02) -> DataFrame:

@@ -10,7 +10,7 @@ with a huge number of events is split over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamlake.functions.geo import is_located
@@ -21,6 +21,8 @@ from roamlake.operators.spatial import TownIndex
 # A stay of at least this many days makes a home town (inclusive).
 HOME_MIN_DAYS = 27
 
+_POSITION_COLUMNS = ("user_id", "event_id", "time_utc", "latitude", "longitude", "timezone")
+
 
 def track(events: DataFrame, cities: DataFrame | TownIndex) -> DataFrame:
     """Located events with their nearest town.
@@ -29,12 +31,15 @@ def track(events: DataFrame, cities: DataFrame | TownIndex) -> DataFrame:
     city_timezone.
     """
     index = cities if isinstance(cities, TownIndex) else TownIndex(cities)
-    located = events.filter(is_located("latitude", "longitude")).select(
-        "user_id", "event_id", "time_utc", "latitude", "longitude", "timezone"
-    )
+    located = events.filter(is_located("latitude", "longitude")).select(*_POSITION_COLUMNS)
     return index.nearest(located).drop("distance_km")
 
 
+def track_of_zoned(events: DataFrame) -> DataFrame:
+    """The track of events that have their nearest town already."""
+    return events.filter(is_located("latitude", "longitude")).select(*_POSITION_COLUMNS, "city", "city_timezone")
+
+
 def track_runs(trk: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Track rows with ``prev_city``, ``prev_time_utc``, ``run_start`` and ``stay_no``."""
     out = runs(trk, "user_id", "time_utc", "event_id", "city", block_rows)
@@ -54,25 +59,34 @@ def city_moves(trk: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFram
     ).withColumnRenamed("prev_city", "previous_city")
 
 
-def city_stays(trk: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def city_stays(trk: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, with_zone: bool = False) -> DataFrame:
     """One row per stay: user_id, stay_no, city, arrived_at, ended_at, days,
-    is_open, events, and ``length_us`` (exact length in microseconds).
+    is_open, events, and ``length_us`` (exact length in microseconds); with
+    ``with_zone`` also ``last_zone``, the time zone of the stay's last event.
 
-    The stay's end is the next stay's arrival, found by an equi-join on
-    (user_id, stay_no + 1), which needs no per-user window.
+    The first event of a stay also counts towards the stay before it, as that
+    one's end, so one aggregation finds both ends of every stay.
     """
     r = track_runs(trk, block_rows)
-    stays = r.groupBy("user_id", "stay_no", "city").agg(
-        F.min("time_utc").alias("arrived_at"),
-        F.max("time_utc").alias("last_at"),
-        F.count("*").alias("events"),
-    )
-    nxt = stays.select(
-        "user_id",
-        (F.col("stay_no") - 1).alias("stay_no"),
-        F.col("arrived_at").alias("next_arrival"),
+    zone = F.coalesce("timezone", "city_timezone") if with_zone else F.lit(None).cast("string")
+    own = F.struct(
+        "stay_no", "city", F.lit(True).alias("own"), F.col("time_utc").alias("at"),
+        F.lit(None).cast("timestamp_ntz").alias("next_arrival"), "event_id", zone.alias("zone"),
+    )
+    before = F.struct(
+        (F.col("stay_no") - 1).alias("stay_no"), F.col("prev_city").alias("city"), F.lit(False).alias("own"),
+        F.lit(None).cast("timestamp_ntz").alias("at"), F.col("time_utc").alias("next_arrival"),
+        F.lit(None).cast("long").alias("event_id"), F.lit(None).cast("string").alias("zone"),
+    )
+    marks = F.when(F.col("run_start") & (F.col("stay_no") > 1), F.array(own, before)).otherwise(F.array(own))
+    last_zone = F.max_by("zone", F.when(F.col("own"), F.struct("at", "event_id"))).alias("last_zone")
+    s = r.select("user_id", F.inline(marks)).groupBy("user_id", "stay_no", "city").agg(
+        F.min("at").alias("arrived_at"),
+        F.max("at").alias("last_at"),
+        F.max("next_arrival").alias("next_arrival"),
+        F.count_if("own").alias("events"),
+        *([last_zone] if with_zone else []),
     )
-    s = stays.join(nxt, ["user_id", "stay_no"], "left")
     s = s.withColumns(
         {
             "is_open": F.col("next_arrival").isNull(),
@@ -90,9 +104,15 @@ def city_stays(trk: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFram
         "is_open",
         "events",
         "length_us",
+        *(["last_zone"] if with_zone else []),
     )
 
 
+def _makes_home(min_days: int, include_open_stay: bool) -> Column:
+    ok = F.col("length_us") >= F.lit(min_days * MICROS_PER_DAY)
+    return ok if include_open_stay else ok & ~F.col("is_open")
+
+
 def home_city(
     stays: DataFrame, min_days: int = HOME_MIN_DAYS, include_open_stay: bool = True
 ) -> DataFrame:
@@ -101,22 +121,47 @@ def home_city(
 
     With ``include_open_stay=False`` only stays followed by another stay count.
     """
-    ok = F.col("length_us") >= F.lit(min_days * MICROS_PER_DAY)
-    if not include_open_stay:
-        ok = ok & ~F.col("is_open")
     best = F.max_by(
         F.struct(
             F.col("city").alias("home_city"),
             F.col("arrived_at").alias("home_since"),
             F.col("days").alias("home_days"),
         ),
-        F.when(ok, F.col("stay_no")),
+        F.when(_makes_home(min_days, include_open_stay), F.col("stay_no")),
     )
     return stays.groupBy("user_id").agg(best.alias("_h")).select(
         "user_id", "_h.home_city", "_h.home_since", "_h.home_days"
     )
 
 
+def whereabouts(
+    stays: DataFrame, min_days: int = HOME_MIN_DAYS, include_open_stay: bool = True
+) -> DataFrame:
+    """Per user, all from one pass over the stays (with their zones): the current
+    town ``act_city`` since ``act_since``, time and zone of the latest event there
+    (``act_time_utc``, ``act_timezone``), ``home_city``, ``travel_count`` and
+    ``travel_array``, the towns in first-visit order.
+
+    Stays are first gathered by town, so a user's array never holds more than
+    one entry for each town.
+    """
+    open_only = {"act_since": "arrived_at", "act_time_utc": "ended_at", "act_timezone": "last_zone"}
+    per_town = stays.groupBy("user_id", "city").agg(
+        F.min("stay_no").alias("first_stay"),
+        F.max(F.when(_makes_home(min_days, include_open_stay), F.col("stay_no"))).alias("home_stay"),
+        F.max("is_open").alias("here"),
+        *[F.max(F.when(F.col("is_open"), F.col(c))).alias(name) for name, c in open_only.items()],
+    )
+    visits = F.array_sort(F.collect_list(F.struct("first_stay", "city")))
+    return per_town.groupBy("user_id").agg(
+        F.max(F.when(F.col("here"), F.col("city"))).alias("act_city"),
+        *[F.max(name).alias(name) for name in open_only],
+        F.max_by("city", "home_stay").alias("home_city"),
+        F.count("*").alias("travel_count"),
+        F.transform(visits, lambda v: v["city"]).alias("travel_array"),
+    )
+
+
 def first_visits(trk: DataFrame) -> DataFrame:
     """(user_id, city, first) where ``first`` is the (time_utc, event_id) of the
     user's first track event in the town.  At most one row per user and town."""
@@ -152,20 +197,6 @@ def cities_so_far(trk: DataFrame) -> DataFrame:
     return j.select("user_id", "event_id", "city", cities.alias("cities"))
 
 
-def last_track_event(trk: DataFrame) -> DataFrame:
-    """Per user: the latest track event's town, time and zones."""
-    last = F.max_by(
-        F.struct("city", "time_utc", "timezone", "city_timezone", "event_id"),
-        F.struct("time_utc", "event_id"),
-    )
-    return trk.groupBy("user_id").agg(last.alias("_l")).select(
-        "user_id",
-        F.col("_l.city").alias("act_city"),
-        F.col("_l.time_utc").alias("act_time_utc"),
-        F.coalesce("_l.timezone", "_l.city_timezone").alias("act_timezone"),
-    )
-
-
 def travel_frequency(stays: DataFrame) -> DataFrame:
     """Per user: moves (stays - 1), track span in days, moves per 30 days, towns."""
     g = stays.groupBy("user_id").agg(

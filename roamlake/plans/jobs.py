@@ -64,6 +64,12 @@ def _published(df: DataFrame, lake_dir: str, table: str) -> DataFrame:
     return read_published(df.sparkSession, path)
 
 
+def _social_events(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """What the social graph needs of the events, written once: several branches read it."""
+    cols = ["event_id", "user_id", "event_type", "time_utc", "latitude", "longitude", "timezone", "recipient_id", "channel_id"]
+    return cut_lineage(events_of(spark, lake_dir).select(*cols), "events")
+
+
 # ---------------------------------------------------------------- spatial
 
 
@@ -133,7 +139,7 @@ def zone_events_mart(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def friend_recommendation_mart(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Pairs of users to introduce to each other; published."""
-    pairs = marts.friend_recommendation(events_of(spark, lake_dir), towns_of(spark, lake_dir))
+    pairs = marts.friend_recommendation(_social_events(spark, lake_dir), towns_of(spark, lake_dir))
     return _published(pairs, lake_dir, "friend_recommendation")
 
 
@@ -222,12 +228,11 @@ def stay_length_quantiles_approx(spark: SparkSession, lake_dir: str) -> DataFram
 
 def travellers_away_from_home(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Users whose current town differs from their home town."""
-    trk = _track(spark, lake_dir)
-    stays = trajectory.city_stays(trk)
-    p = marts.user_profile_from_track(trk)
-    away = p.filter(F.col("home_city").isNotNull() & (F.col("home_city") != F.col("act_city")))
-    since = stays.filter("is_open").select("user_id", F.col("arrived_at").alias("away_since"))
-    return away.join(since, "user_id").select("user_id", "home_city", "act_city", "away_since", "local_time")
+    p = trajectory.whereabouts(trajectory.city_stays(_track(spark, lake_dir), with_zone=True))
+    return p.filter(F.col("home_city") != F.col("act_city")).select(
+        "user_id", "home_city", "act_city", F.col("act_since").alias("away_since"),
+        local_time("act_time_utc", "act_timezone").alias("local_time"),
+    )
 
 
 def user_profile_as_of(spark: SparkSession, lake_dir: str, as_of: str = "2024-07-01 00:00:00") -> DataFrame:
@@ -432,17 +437,17 @@ def last_position(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def nearby_user_pairs(spark: SparkSession, lake_dir: str, radius_km: float = 1.0) -> DataFrame:
     """Pairs of users whose last positions are at most ``radius_km`` apart."""
-    return pairs_within_radius(social.last_position(events_of(spark, lake_dir)), radius_km)
+    return pairs_within_radius(cut_lineage(social.last_position(events_of(spark, lake_dir)), "positions"), radius_km)
 
 
 def friend_recommendation_two_subscriptions(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Friend recommendations where membership needs two distinct subscription events."""
-    return marts.friend_recommendation(events_of(spark, lake_dir), towns_of(spark, lake_dir), min_events=2)
+    return marts.friend_recommendation(_social_events(spark, lake_dir), towns_of(spark, lake_dir), min_events=2)
 
 
 def recommendations_per_user(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Recommendations received per user and the towns of the recommended people."""
-    ev = events_of(spark, lake_dir)
+    ev = _social_events(spark, lake_dir)
     cand, pos = marts.recommendation_candidates(ev)
     pz = towns_of(spark, lake_dir).nearest(pos.select("user_id", "latitude", "longitude"))
     town = pz.select("user_id", "city")
@@ -477,8 +482,8 @@ def channel_geo_reach(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def recommendation_funnel(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Pairs surviving each recommendation rule in turn."""
-    ev = events_of(spark, lake_dir)
-    pos = social.last_position(ev)
+    ev = _social_events(spark, lake_dir)
+    pos = cut_lineage(social.last_position(ev), "positions")
     both = ["user_left", "user_right"]
     left, right = (pos.select(F.col("user_id").alias(side), F.lit(True).alias(f"{side}_located")) for side in both)
     contacted = social.contact_edges(ev).select(*both, F.lit(True).alias("contacted"))

@@ -1,7 +1,8 @@
 """The three daily marts as DataFrame builders.
 
-Each builder takes deduplicated events and the town index and returns the mart
-without running anything; writing is the caller's choice.
+Each builder takes deduplicated events and the town index and returns the mart;
+publishing it is the caller's choice.  What several branches of a mart read is
+written once to the shared folder while the mart is built.
 """
 
 from __future__ import annotations
@@ -26,11 +27,8 @@ def user_profile_from_track(
     block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """Profile columns from a track (see :func:`user_profile`)."""
-    stays = trajectory.city_stays(trk, block_rows)
-    home = trajectory.home_city(stays, min_days, include_open_stay)
-    travel = trajectory.travel_summary(trk)
-    last = trajectory.last_track_event(trk)
-    p = last.join(home, "user_id", "left").join(travel, "user_id", "left")
+    stays = trajectory.city_stays(trk, block_rows, with_zone=True)
+    p = trajectory.whereabouts(stays, min_days, include_open_stay)
     return p.select(
         "user_id",
         "act_city",
@@ -84,21 +82,15 @@ def recommendation_candidates(
     """(pairs, last positions): pairs within the radius that share a channel and
     never exchanged a message.
 
-    The distance rule runs first, on one position per user, so the quadratic
-    channel pairs are never built.  The events feed three branches, so the
-    needed columns are written once to the shared folder.
+    Users meet only where they are members of the same channel and close to each
+    other, so neither a large channel nor a crowded place makes all its pairs.
+    ``events`` feed three branches and should be a written table.
     """
-    events = cut_lineage(
-        events.select("event_id", "user_id", "event_type", "time_utc", "latitude", "longitude",
-                      "timezone", "recipient_id", "channel_id"),
-        "events",
-    )
-    pos = social.last_position(events)
-    near = pairs_within_radius(pos, radius_km)
-    members = social.channel_members(events, min_events)
-    shared = social.pairs_sharing_channel(near.select("user_left", "user_right"), members)
-    cand = social.exclude_contacts(shared, social.contact_edges(events))
-    return cand, pos
+    pos = cut_lineage(social.last_position(events), "positions")
+    members = social.channel_members(events, min_events).select("channel_id", "user_id")
+    placed = cut_lineage(members.join(pos.select("user_id", "latitude", "longitude"), "user_id"), "members")
+    near = pairs_within_radius(placed, radius_km, group="channel_id").select("user_left", "user_right")
+    return social.exclude_contacts(near, social.contact_edges(events)), pos
 
 
 def friend_recommendation(

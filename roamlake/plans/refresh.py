@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamlake.operators import trajectory
+from roamlake.operators import trajectory, zones
 from roamlake.operators.spatial import TownIndex
 from roamlake.plans import marts
 from roamlake.schemas import EVENT_COLUMNS
-from roamlake.session import shared_dir
+from roamlake.session import cut_lineage
 from roamlake.sources.dedup import latest_per_event
 from roamlake.sources.merge import merge_event_delta
 from roamlake.sources.sinks import new_version, publish, read_published
@@ -31,33 +31,29 @@ def refresh_marts(
 ) -> DataFrame:
     """Rebuild and publish the three marts; return (mart, row_count).
 
-    The deduplicated events and the track are written once to the shared
-    checkpoint folder and read back by all three marts, which cuts the lineage
-    (a lost executor recomputes from that table, not from the raw feed) and
-    avoids deduplicating three times.  Each mart is published as a new
-    version only after it is fully written; the recommendation mart goes last,
-    after the other two succeeded.  A rerun publishes new versions, so
-    nothing is appended and a stopped run leaves the previous marts current.
+    The deduplicated events with their nearest towns are written once to the
+    shared checkpoint folder and read back by all three marts, which cuts the
+    lineage (a lost executor recomputes from that table, not from the raw
+    feed).  Each mart is published as a new version only after it is fully
+    written; the recommendation mart goes last, after the other two succeeded.
+    A rerun publishes new versions, so nothing is appended and a stopped run
+    leaves the previous marts current.
     """
     run = new_version()
-    stage = f"{shared_dir(spark)}/refresh-{run}"
     towns = TownIndex(read_cities(spark, table_path(lake_dir, "geo_cities")))
     events = latest_per_event(read_events(spark, table_path(lake_dir, "geo_events")))
-    events.write.mode("overwrite").parquet(f"{stage}/events")
-    events = spark.read.parquet(f"{stage}/events")
-    trk = trajectory.track(events, towns)
-    trk.write.mode("overwrite").parquet(f"{stage}/track")
-    trk = spark.read.parquet(f"{stage}/track")
+    events = cut_lineage(towns.nearest(events), "events")
 
     built = [
-        ("user_profile", marts.user_profile_from_track(trk)),
-        ("zone_events", marts.zone_events(events, towns)),
-        ("friend_recommendation", marts.friend_recommendation(events, towns, processed_at=processed_at)),
+        ("user_profile", lambda: marts.user_profile_from_track(trajectory.track_of_zoned(events))),
+        ("zone_events", lambda: zones.zone_table(zones.weekly_counts(events, zone="city"))),
+        ("friend_recommendation", lambda: marts.friend_recommendation(
+            events.select(*EVENT_COLUMNS), towns, processed_at=processed_at)),
     ]
     counts = []
-    for name, df in built:
+    for name, build in built:
         path = f"{out_root.rstrip('/')}/{MART_PATHS[name]}"
-        publish(df, path, version=run)
+        publish(build(), path, version=run)
         counts.append((name, read_published(spark, path).count()))
     return spark.createDataFrame(counts, "mart string, row_count bigint")
 

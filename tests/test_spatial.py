@@ -95,6 +95,12 @@ def test_pairs_within_radius_equals_brute_force(spark):
     probe = spark.createDataFrame([(k,) for k in (0, 5, 7, 500, 501)], "user_id long")
     probed = {(r[0], r[1]) for r in pairs_within_radius(pos, 1.0, probe=probe).collect()}
     assert probed == {p for p in want if p[0] in (0, 5, 7, 500, 501) or p[1] in (0, 5, 7, 500, 501)}
+    crowded = [(r[0], r[1]) for r in pairs_within_radius(pos, 1.0, bucket_points=7).collect()]
+    assert len(crowded) == len(want) and set(crowded) == want
+    grouped = pos.withColumn("club", F.explode(F.array(F.col("user_id") % 3, F.col("user_id") % 5 + 10, F.lit(None))))
+    shared = [(r[0], r[1]) for r in pairs_within_radius(grouped, 1.0, group="club", bucket_points=7).collect()]
+    expected = {(a, b) for a, b in want if a % 3 == b % 3 or a % 5 == b % 5}
+    assert len(shared) == len(expected) and set(shared) == expected
 
 
 def test_fill_positions_cases(spark):
