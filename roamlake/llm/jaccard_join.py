@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamlake.llm.components import connected_components
+from roamlake.llm.row_keys import row_key
 from roamlake.llm.wordspans import BLANK_SEPARATED, WordSpans, slices
 from roamlake.session import cut_lineage
 
@@ -34,6 +35,8 @@ COUNTED_AT_ONCE = 4_000_000
 HEADS = 16
 #: Bits of the filter that tells tasks which texts have candidates.
 FILTER_BITS = 1 << 24
+#: Found in texts that hold a word, as words are parted here.
+HAS_WORD = r"[^\x09-\x0D\x20]"
 
 
 def jaccard_components(
@@ -87,10 +90,14 @@ def jaccard_components(
 
 def one_of_each_component(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **rule) -> DataFrame:
     """The rows of `docs` without near duplicates: of each component the row with the smallest
-    id stays, whole.  Rows with a null, empty or blank text stay."""
-    kept = jaccard_components(docs, id_col, text_col, **rule).where(F.col(id_col).eqNullSafe(F.col("component_id")))
-    kept = kept.select(F.col(id_col).alias("kept_id"))
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates([id_col])
+    id stays, whole, and one without an id only where no row has one.  Texts that are no near
+    copies stay whatever their ids.  Rows with a null, empty or blank text stay."""
+    worded = F.coalesce(F.col(text_col).rlike(HAS_WORD), F.lit(False))
+    keyed = docs.where(worded).withColumn("__row", row_key(F.col(id_col), F.col(text_col)))
+    found = jaccard_components(keyed, "__row", text_col, **rule)
+    kept = found.where("__row = component_id").select(F.col("__row").alias("__kept"))
+    one = keyed.join(kept, keyed["__row"] == kept["__kept"], "left_semi").dropDuplicates(["__row"]).drop("__row")
+    return one.union(docs.where(~worded))
 
 
 # ---------------------------------------------------------------- shingles and their order

@@ -85,3 +85,12 @@ def test_one_row_of_each_component_stays_whole(spark):
     assert sorted(map(tuple, kept.collect())) == [
         (2, "A b c d e", "en", 1, 2), (8, "other text", "en", 1, 2), (9, None, "en", 1, 2), (10, None, "en", 1, 2)
     ]
+
+
+def test_different_texts_stay_where_ids_are_null_or_shared(spark):
+    rows = [(None, "a b c d e"), (None, "A b c d e"), (None, "other text"), (None, "a third text"), (None, None), (None, None),
+            (3, "one of two"), (3, "two of two"), (None, "two of two"), (4, " "), (4, " ")]
+    kept = one_of_each_component(spark.createDataFrame([(i, t, "en", 1, 2) for i, t in rows], KIND)).collect()
+    assert sorted(str((r.doc_id, (r.text or "").lower())) for r in kept) == sorted(
+        str((i, (t or "").lower())) for i, t in rows[1:8] + rows[9:]
+    )
