@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roamlake.llm.row_keys import row_key
 from roamlake.llm.wordspans import LETTERS_AND_DIGITS, WordSpans, slices
 from roamlake.session import cut_lineage
 
@@ -188,9 +189,15 @@ def contamination(
     of a document inside any passage are hit.  A document is contaminated when its hit words
     are at least `percent` per cent of its words, and not none.  Texts that are null or without
     words hold nothing.  Items with a null id hit words but are not listed; repeated items
-    count once.  Documents that share an id are one document: its numbers are summed.
+    count once.  Each document is judged by its own text, also where ids are null or shared.
     """
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    found = _by_row(docs, items, id_col, text_col, item_id_col, item_text_col, width, percent)
+    return found.select(F.col("row.id").alias(id_col), "n_words", "n_hit", "items", "contaminated")
+
+
+def _by_row(docs, items, id_col="doc_id", text_col="text", item_id_col="item_id", item_text_col="text", width=13, percent=5):
+    """What `contamination` returns, with the key of the row (see `row_key`) in place of its id."""
+    docs = docs.select(row_key(F.col(id_col), F.col(text_col)).alias("id"), F.col(text_col).alias("text"))
     hits = words = None
     for ids, group in _item_groups(items.select(item_id_col, item_text_col).distinct()):
         counts = term_counts(docs, group.terms)
@@ -213,8 +220,8 @@ def contamination(
     )
     words = words.select(F.col("id").alias("doc"), "n_words")
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
-    return words.join(hits, words["doc"].eqNullSafe(hits["id"]), "left").select(
-        F.col("doc").alias(id_col),
+    return words.join(hits, words["doc"] == hits["id"], "left").select(
+        F.col("doc").alias("row"),
         "n_words",
         n_hit.alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
@@ -252,10 +259,11 @@ def _compared(docs: DataFrame, starts: DataFrame, ids: list, items: _Items, widt
             )
 
     kind = f"id {docs.schema['id'].dataType.simpleString()}, items array<string>, hit array<long>"
-    return docs.join(starts, docs["id"].eqNullSafe(starts["with_starts"])).select("id", "text", "starts").mapInArrow(compared, kind)
+    return docs.join(starts, docs["id"] == starts["with_starts"]).select("id", "text", "starts").mapInArrow(compared, kind)
 
 
-def clean_documents(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", **rule) -> DataFrame:
+def clean_documents(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", **rule) -> DataFrame:
     """The rows of `docs` that are not contaminated, whole; see `contamination`."""
-    found = contamination(docs, items, id_col, **rule).where("contaminated").select(F.col(id_col).alias("found_id"))
-    return docs.join(found, docs[id_col].eqNullSafe(found["found_id"]), "left_anti")
+    found = _by_row(docs, items, id_col, text_col, **rule).where("contaminated").select("row")
+    keyed = docs.withColumn("__row", row_key(F.col(id_col), F.col(text_col)))
+    return keyed.join(found, keyed["__row"] == found["row"], "left_anti").drop("__row")

@@ -72,6 +72,18 @@ def test_clean_documents_stay_whole(spark):
     assert clean_documents(frame, items).columns == ["doc_id", "text", "items", "start"]
 
 
+def test_documents_with_null_or_shared_ids_are_judged_by_their_own_text(spark):
+    passage = "one two three four five six seven eight nine ten eleven twelve thirteen"
+    docs = [(None, passage), (None, "clean text"), (None, None), (5, "x " + passage), (5, "clean too"), (5, "clean too")]
+    frame, items = frames(spark, docs, [(1, passage)])
+    got = contamination(frame, items).collect()
+    assert sorted(str((r.doc_id, r.n_words, r.n_hit, r.contaminated)) for r in got) == sorted(
+        map(str, [(None, 13, 13, True), (None, 2, 0, False), (None, 0, 0, False), (5, 14, 13, True)] + [(5, 2, 0, False)] * 2)
+    )
+    kept = [str((r.doc_id, r.text)) for r in clean_documents(frame, items).collect()]
+    assert sorted(kept) == sorted(map(str, [docs[1], docs[2], docs[4], docs[5]]))
+
+
 def test_empty_tables(spark):
     frame, items = frames(spark, [(1, "a b")], [(1, "a b")])
     assert contamination(frame.limit(0), items).collect() == []
