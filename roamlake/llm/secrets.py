@@ -35,8 +35,17 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 18),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
+#: A private key from its heading to its END line.  Where that is missing, the key is what follows
+#: of header lines, long runs of base64 and one last line of it.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+    r"|(?:\s*+[A-Za-z]++-[A-Za-z]++:[^\n]*+\n)*+"
+    r"""(?:[\s\\"'>#*,+]*+[A-Za-z0-9+/]{16,}+={0,2}+)*+"""
+    r"""(?:[\s\\"'>#*,+]*+[A-Za-z0-9+/]++={0,2}+(?![^\s"',]))?+)"""
+)
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY, version=2),
     Rule("github", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{5,}"),
