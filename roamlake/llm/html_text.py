@@ -1,8 +1,10 @@
 """The main text of web pages.
 
-A page is cut into blocks of text.  A first pass judges each block by itself: by the elements
-around it, and otherwise by its length, its density of links and of stop words.  A second
-pass gives blocks too short to judge the label of the nearest decided neighbours.
+A page is cut into blocks of text.  A first pass judges each block by itself: by its length, its
+density of links and of stop words, and by the elements around it.  A second pass gives blocks
+too short to judge the label of the nearest decided neighbours.  An element that is marked as
+the article speaks for the blocks in it, but neither lets in lists of links nor shuts out prose
+that stands elsewhere.
 """
 
 from __future__ import annotations
@@ -39,6 +41,7 @@ _BLOCKS = frozenset(
     footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td
     tfoot th thead tr ul""".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that have no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in `class`, `id` or `role` of an element that holds no article text.
@@ -54,10 +57,12 @@ _NAMING = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|
 _TOKENS = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[a-zA-Z/][^<>]*\Z""", re.DOTALL)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?=\s|=|/|$)|display\s*:\s*none", re.IGNORECASE)
 
-#: A block of at least so many words is judged by itself, where no element tells more.
+#: A block of at least so many words is judged by itself.
 LONG_WORDS = 12
-#: Shares of words in links from which a block is a menu, and of stop words from which it is prose.
+#: Shares of words in links above which a block is a menu, and of stop words from which it is prose.
 LINK_DENSITY, STOP_DENSITY = 0.4, 0.15
+#: The same share of links for prose and short lines of an article, which may be rich in links.
+ARTICLE_LINK_DENSITY = 0.8
 
 
 def _place(name: str, attributes: str, outer: str | None) -> str | None:
@@ -76,12 +81,16 @@ def _place(name: str, attributes: str, outer: str | None) -> str | None:
 
 
 def blocks(page: str) -> list[tuple[str, str | None, int]]:
-    """(text, place, words in links) of each block of a page, in order, blank ones left out."""
+    """(text, place, words in links) of each block of a page, in order, blank ones left out.
+
+    Headings of an article often link to it, so their links do not count.
+    """
     found: list[tuple[str, str | None, int]] = []
     stack: list[tuple[str, str | None]] = []
     place: str | None = None
     parts: list[str] = []
     linked = links = at = 0
+    heading = False
 
     def close() -> None:
         nonlocal parts, linked
@@ -96,7 +105,7 @@ def blocks(page: str) -> list[tuple[str, str | None, int]]:
         if text and place != "silent":
             text = html.unescape(text)
             parts.append(text)
-            if links:
+            if links and not (heading and place == "main"):
                 linked += len(text.split())
         if not match:
             break
@@ -106,6 +115,7 @@ def blocks(page: str) -> list[tuple[str, str | None, int]]:
             continue
         if name in _BLOCKS:
             close()
+            heading = name in _HEADINGS and not match[1]
         elif name == "br":
             parts.append(" ")
         if match[1]:
@@ -134,32 +144,45 @@ def blocks(page: str) -> list[tuple[str, str | None, int]]:
     return found
 
 
+def _judged(text: str, place: str | None, linked: int) -> bool | None:
+    """Whether a block is article text, as far as it tells by itself; None for short ones."""
+    if place == "around":
+        return False
+    words = text.lower().split()
+    long = len(words) >= LONG_WORDS
+    prose = long and sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words) >= STOP_DENSITY * len(words)
+    if linked:
+        limit = ARTICLE_LINK_DENSITY if place == "main" and (prose or not long) else LINK_DENSITY
+        signs = sum(len(word) == 1 and not word.isalnum() for word in words)  # such as bars between links
+        if linked > limit * (len(words) - signs * (place == "main")):
+            return False
+    # Tables, code and other languages have few stop words; there the article's element decides.
+    return (prose or place == "main") if long else None
+
+
 def main_text(page: str | None) -> str:
     """The article of a page, one line for each block; empty for a null or a page without one."""
     found = blocks(page or "")
-    if any(place == "main" for _, place, _ in found):
-        return "\n".join(text for text, place, _ in found if place == "main")
-    labels: list[bool | None] = []
-    for text, place, linked in found:
-        words = text.lower().split()
-        stops = sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words)
-        if place == "around" or linked > LINK_DENSITY * len(words):
-            labels.append(False)
-        elif len(words) >= LONG_WORDS:
-            labels.append(stops >= STOP_DENSITY * len(words))
-        else:
-            labels.append(None)
-    decided = [i for i, label in enumerate(labels) if label is not None]
-    kept, after = [], 0
-    for i, (text, _, _) in enumerate(found):
-        while after < len(decided) and decided[after] < i:
-            after += 1
-        near = [decided[n] for n in (after - 1, after) if 0 <= n < len(decided)]
-        least = min((abs(n - i) for n in near), default=0)
-        # At equal distance the better label wins: short lines belong to the text beside them.
-        if labels[i] or (labels[i] is None and (not near or any(labels[n] for n in near if abs(n - i) == least))):
-            kept.append(text)
-    return "\n".join(kept)
+    labels = [_judged(*block) for block in found]
+    marked = any(place == "main" for _, place, _ in found)
+    kept: dict[int, str] = {}
+    # Short lines within a marked article and those outside it have neighbours of their own.
+    for inside in (True, False):
+        own = [i for i, (_, place, _) in enumerate(found) if (place == "main") == inside]
+        decided = [i for i in own if labels[i] is not None]
+        after = 0
+        for i in own:
+            while after < len(decided) and decided[after] < i:
+                after += 1
+            label = labels[i]
+            if label is None:
+                near = [decided[n] for n in (after - 1, after) if 0 <= n < len(decided)]
+                least = min((abs(n - i) for n in near), default=0)
+                # At equal distance the better label wins: short lines belong to the text beside them.
+                label = any(labels[n] for n in near if abs(n - i) == least) if near else inside or not marked
+            if label:
+                kept[i] = found[i][0]
+    return "\n".join(kept[i] for i in sorted(kept))
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -21,6 +21,15 @@ def test_blocks_without_marks_are_judged_in_two_passes():
     assert main_text(page) == "\n".join(["Title", PROSE, "Short.", PROSE, "Imprint"])
 
 
+def test_an_article_element_is_one_sign_among_others():
+    links = "".join(f"<li><a href={i}>Other story {i}</a></li>" for i in range(5))
+    page = f"""<div><a href=1>Home</a></div><div>Site</div><article><h2><a href=1>Linked title</a></h2><p>By <a href=2>Ann Lee</a></p>
+    <p>{PROSE}</p><ul>{links}</ul><p><a href=3>News</a> | <a href=4>Sport</a></p><p>{PROSE}</p><pre>{"x = 1; " * 9}</pre><p>End.</p></article>
+    <div>{PROSE} Outside.</div><div><a href=5>Terms</a></div><div>Imprint</div>"""
+    code = " ".join(["x = 1;"] * 9)
+    assert main_text(page).split("\n") == ["Linked title", "By Ann Lee", PROSE, PROSE, code, "End.", f"{PROSE} Outside."]
+
+
 def test_broken_and_empty_pages():
     assert main_text(None) == main_text("") == main_text("<script>never closed") == ""
     assert main_text("just 1 < 2 text") == "just 1 < 2 text"
