@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamlake.llm import (
-    byte_bpe, decontamination, html_text, jaccard_join, licences, nearest_vectors, quality, secrets, sharding, toxicity,
+    byte_bpe, decontamination, html_text, jaccard_join, licences, nearest_vectors, quality, secrets, sharding,
+    token_counts, tokenizer_alignment, toxicity, vector_codes,
 )
 from roamlake.llm.labels import labelled_sample
 
@@ -111,3 +114,28 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of what they decode to."""
     return byte_bpe.encoding_digests(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's code of 16 codebook entries, with its error and that of its label."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = vector_codes.learn_codebooks(vectors, "vec_id", "embedding")
+    coded = vector_codes.encode_vectors(vectors, codebooks, "embedding").drop("embedding")
+    entries = ",".join(map(str, codebooks.ravel().tolist()))
+    return vector_codes.with_group_sum(coded, "label", "error", "label_error").select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(hashlib.sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def tokenizer_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer lie over each other in every document."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return tokenizer_alignment.align_tokenizers(docs).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it exceeds 1,024 tokens."""
+    return token_counts.with_token_counts(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
