@@ -8,7 +8,7 @@ about ``block_rows`` rows (sized from the key's row count and time span), the
 ordered work runs per (key, block), and a small per-block summary carries the
 state from one block to the next: the previous row, a running count, the last
 non-NULL value.  Keys with fewer rows than ``block_rows`` have a single block,
-so the result equals the plain window.
+and where all keys are that small, a plain window does the work.
 """
 
 from __future__ import annotations
@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 # Rows per (key, time block) aimed at; a task sorts about this many rows per block.
 DEFAULT_BLOCK_ROWS = 1_000_000
+# Largest number of busy keys that is broadcast.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def epoch_micros(ts) -> Column:
     """Microseconds since 1970-01-01 00:00 of a ``timestamp_ntz`` column."""
@@ -26,28 +29,46 @@ def epoch_micros(ts) -> Column:
     return F.timestamp_diff("MICROSECOND", epoch, ts)
 
 
-def with_blocks(df: DataFrame, key: str, ts: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def busy_keys(df: DataFrame, key: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame | None:
+    """The keys with more than ``block_rows`` rows, None if there are none.
+
+    Counts the rows at once, so ``df`` should be a written table.
+    """
+    busy = df.groupBy(key).agg(F.count("*").alias("_n")).filter(F.col("_n") > block_rows).select(key)
+    return None if busy.isEmpty() else busy
+
+
+def broadcast_if_few(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` marked for broadcasting if it has at most ``rows`` rows."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
+def with_blocks(
+    df: DataFrame, key: str, ts: str, block_rows: int = DEFAULT_BLOCK_ROWS, busy: DataFrame | None = None
+) -> DataFrame:
     """Add ``_blk``: a time block number, increasing with ``ts`` within each key.
 
-    Keys with at most ``block_rows`` rows keep block 0.  For the others (at
-    most total rows / ``block_rows``) rows are counted by the hour, and a new
+    Keys with at most ``block_rows`` rows keep block 0.  Only the rows of the
+    others, ``busy`` (looked up if not given), are counted by the hour, and a new
     block starts with the first hour after every ``block_rows`` rows, so bursts
     and far-off dates do not fill one block.  The starts, about one for every
-    ``block_rows`` rows, are broadcast, and rows are never shuffled by key just
-    to number blocks.  Rows of one hour share a block, so ordering within
-    blocks by (ts, tie-breaker) and then by block gives the key's full order.
+    ``block_rows`` rows, are broadcast if they are few, so rows are not shuffled
+    by key just to number blocks.  Rows of one hour share a block, so ordering
+    within blocks by (ts, tie-breaker) and then by block gives the key's full order.
     """
+    busy = busy_keys(df, key, block_rows) if busy is None else busy
+    if busy is None:
+        return df.withColumn("_blk", F.lit(0).cast("long"))
     hour = F.floor(epoch_micros(ts) / 3_600_000_000)
-    hourly = df.groupBy(key, hour.alias("_hour")).agg(F.count("*").alias("_n"))
+    hourly = df.join(broadcast_if_few(busy, MAX_BROADCAST_KEYS), key, "left_semi")
+    hourly = hourly.groupBy(key, hour.alias("_hour")).agg(F.count("*").alias("_n"))
     before = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
-        hourly.withColumn("_all", F.sum("_n").over(Window.partitionBy(key)))
-        .withColumn("_b", F.floor(F.coalesce(F.sum("_n").over(before), F.lit(0)) / block_rows))
-        .filter(F.col("_all") > block_rows)
+        hourly.withColumn("_b", F.floor(F.coalesce(F.sum("_n").over(before), F.lit(0)) / block_rows))
         .groupBy(key, "_b").agg(F.min("_hour").alias("_hour"))
         .groupBy(key).agg(F.collect_list("_hour").alias("_starts"))
     )
-    out = df.join(F.broadcast(starts), key, "left")
+    out = df.join(broadcast_if_few(starts, MAX_BROADCAST_KEYS), key, "left")
     passed = F.size(F.filter("_starts", lambda start: start <= hour)) - 1
     return out.withColumn("_blk", F.when(F.col("_starts").isNull(), 0).otherwise(passed).cast("long")).drop("_starts")
 
@@ -68,7 +89,14 @@ def runs(
     ``attr`` must not be NULL.
     """
     prev_attr, prev_ts = f"prev_{attr}", f"prev_{ts}"
-    b = with_blocks(df, key, ts, block_rows)
+    busy = busy_keys(df, key, block_rows)
+    if busy is None:
+        w = Window.partitionBy(key).orderBy(ts, tie)
+        out = df.withColumns({prev_attr: F.lag(attr).over(w), prev_ts: F.lag(ts).over(w)})
+        out = out.withColumn("run_start", F.col(prev_attr).isNull() | (F.col(prev_attr) != F.col(attr)))
+        begun = F.count_if("run_start").over(w.rowsBetween(Window.unboundedPreceding, 0))
+        return out.withColumn("run_no", begun.cast("int"))
+    b = with_blocks(df, key, ts, block_rows, busy)
     w = Window.partitionBy(key, "_blk").orderBy(ts, tie)
     b = (
         b.withColumn("_rn", F.row_number().over(w))
@@ -130,10 +158,22 @@ def carry_forward(
     """As-of fill of a nullable column along each key's order.
 
     Adds ``<value>_before``: the last non-NULL ``value`` at or before the row,
-    and ``<value>_first``: the key's first non-NULL ``value`` (which is the
-    earliest later one whenever nothing came before).
+    ``<value>_first``: the key's first non-NULL ``value`` (which is the
+    earliest later one whenever nothing came before), and ``<value>_last``, the
+    key's last one.
     """
-    b = with_blocks(df, key, ts, block_rows)
+    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
+    busy = busy_keys(df, key, block_rows)
+    if busy is None:
+        w = Window.partitionBy(key).orderBy(ts, tie)
+        return df.withColumns(
+            {
+                f"{value}_before": F.last(value, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)),
+                f"{value}_first": F.first(value, ignorenulls=True).over(w.rowsBetween(*whole)),
+                f"{value}_last": F.last(value, ignorenulls=True).over(w.rowsBetween(*whole)),
+            }
+        )
+    b = with_blocks(df, key, ts, block_rows, busy)
     w = Window.partitionBy(key, "_blk").orderBy(ts, tie)
     b = b.withColumn(
         "_carry", F.last(value, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
@@ -150,14 +190,14 @@ def carry_forward(
         F.last("_blast", ignorenulls=True)
         .over(ws.rowsBetween(Window.unboundedPreceding, -1))
         .alias("_prior"),
-        F.first("_bfirst", ignorenulls=True)
-        .over(ws.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        .alias("_kfirst"),
+        F.first("_bfirst", ignorenulls=True).over(ws.rowsBetween(*whole)).alias("_kfirst"),
+        F.last("_blast", ignorenulls=True).over(ws.rowsBetween(*whole)).alias("_klast"),
     )
     j = b.join(summary, [key, "_blk"])
     return j.withColumns(
         {
             f"{value}_before": F.coalesce(F.col("_carry"), F.col("_prior")),
             f"{value}_first": F.col("_kfirst"),
+            f"{value}_last": F.col("_klast"),
         }
-    ).drop("_blk", "_carry", "_prior", "_kfirst")
+    ).drop("_blk", "_carry", "_prior", "_kfirst", "_klast")

@@ -77,6 +77,17 @@ def contact_edges(events: DataFrame) -> DataFrame:
     ).agg(F.count_if("_fwd").alias("left_to_right"), F.count_if(~F.col("_fwd")).alias("right_to_left"))
 
 
+def first_messages(pairs: DataFrame, events: DataFrame) -> DataFrame:
+    """``pairs`` (user_left < user_right) with ``first_message_at``, the time of the earliest
+    message between the two in either direction; NULL if there is none."""
+    msg = events.filter((F.col("event_type") == "message") & F.col("recipient_id").isNotNull())
+    lo, hi = canonical_pair("user_id", "recipient_id")
+    both = ["user_left", "user_right"]
+    # Most messages are between other users and go before the grouping.
+    met = msg.select(lo.alias("user_left"), hi.alias("user_right"), "time_utc").join(pairs.select(*both), both, "left_semi")
+    return pairs.join(met.groupBy(*both).agg(F.min("time_utc").alias("first_message_at")), both, "left")
+
+
 def last_position(events: DataFrame) -> DataFrame:
     """Per user, the latest located message by (time_utc, event_id):
     event_id, time_utc, latitude, longitude, timezone."""

@@ -194,6 +194,33 @@ class TownIndex:
         return self._count
 
 
+def reassigned(points: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Located rows of ``points`` whose nearest town differs between two town tables, by id or by
+    name: with old_city_id, old_city, new_city_id and new_city.
+
+    Both tables are indexed on one grid.  Where a cell has the same candidates in both, no point
+    of it can change its town, so only points of the other cells are measured, once for each table.
+    """
+    # The index carries a third value besides name and place; here it is the town's id, padded so
+    # that ids of equally near towns of one name compare as numbers.
+    tables = [t.withColumn("timezone", F.lpad(F.col("city_id").cast("string"), 20, "0")) for t in (before, after)]
+    old, new = (TownIndex(t) for t in tables)
+    if old.grid is None or new.grid is None:
+        touched = points.filter(is_located("latitude", "longitude"))
+    else:
+        new.grid = old.grid
+        spark = points.sparkSession
+        one, two = (i.index(spark).select("cell", F.array_sort("candidates").alias(c)) for i, c in ((old, "a"), (new, "b")))
+        cells = one.join(two, "cell").filter(F.col("a") != F.col("b")).select("cell")
+        # At most all cells of the two grids, about 20,000.
+        touched = points.withColumn("cell", old.cell_of()).join(F.broadcast(cells), "cell", "left_semi").drop("cell")
+    both = new.nearest(old.nearest(touched, prefix="old_"), prefix="new_")
+    for side in ("old", "new"):
+        both = both.withColumn(f"{side}_city_id", F.col(f"{side}_city_timezone").cast("long"))
+    same = F.col("old_city_id").eqNullSafe(F.col("new_city_id")) & F.col("old_city").eqNullSafe(F.col("new_city"))
+    return both.filter(~same).drop("old_distance_km", "new_distance_km", "old_city_timezone", "new_city_timezone")
+
+
 def _cell_candidates(grid: tuple, cells: int):
     """A mapInArrow function: (towns, first cell of a block) -> candidate towns per cell."""
 
@@ -423,5 +450,5 @@ def fill_positions(events: DataFrame, block_rows: int | None = None) -> DataFram
                 "longitude": F.when(F.col("_pos").isNotNull(), F.col("longitude")).otherwise(chosen["lon"]),
             }
         )
-        .drop("_pos", "_pos_before", "_pos_first")
+        .drop("_pos", "_pos_before", "_pos_first", "_pos_last")
     )

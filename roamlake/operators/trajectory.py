@@ -10,12 +10,12 @@ with a huge number of events is split over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamlake.functions.geo import is_located
-from roamlake.functions.timefn import MICROS_PER_DAY, days_between, micros_between
-from roamlake.operators.sequence import DEFAULT_BLOCK_ROWS, runs
+from roamlake.functions.timefn import MICROS_PER_DAY, days_between, micros_between, month_start
+from roamlake.operators.sequence import DEFAULT_BLOCK_ROWS, MAX_BROADCAST_KEYS, broadcast_if_few, busy_keys, runs
 from roamlake.operators.spatial import TownIndex
 
 # A stay of at least this many days makes a home town (inclusive).
@@ -134,6 +134,39 @@ def home_city(
     )
 
 
+def home_moves(trk: DataFrame, min_days: int = HOME_MIN_DAYS, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """One row per user and month at whose end another town is home than at the end before:
+    user_id, month, previous_home (NULL for a first home) and home_city.
+
+    The home at a month's end is that of :func:`home_city` over the track so far.
+    A stay makes a home from the first moment known to lie ``min_days`` after its
+    arrival: one of its own events, or the arrival in the next town.  For month
+    ends it is enough to know the last such moment of each month, so events are
+    first gathered by stay and month, and a user has few rows from there on.
+    """
+    r = track_runs(trk, block_rows)
+    own = F.struct("stay_no", "city")
+    left = F.struct((F.col("stay_no") - 1).alias("stay_no"), F.col("prev_city").alias("city"))
+    known = F.when(F.col("run_start") & (F.col("stay_no") > 1), F.array(own, left)).otherwise(F.array(own))
+    monthly = r.select("user_id", "time_utc", month_start("time_utc").alias("month"), F.inline(known)).groupBy(
+        "user_id", "stay_no", "city", "month"
+    ).agg(F.min("time_utc").alias("first_at"), F.max("time_utc").alias("last_at"))
+    stays = monthly.groupBy("user_id", "stay_no", "city").agg(
+        F.min("first_at").alias("arrived_at"), F.collect_list(F.struct("month", "last_at")).alias("months")
+    )
+    long_enough = F.filter(
+        "months", lambda m: micros_between(F.col("arrived_at"), m["last_at"]) >= F.lit(min_days * MICROS_PER_DAY)
+    )
+    homes = stays.select("user_id", "stay_no", "city", F.array_min(long_enough)["month"].alias("month"))
+    at_ends = homes.filter(F.col("month").isNotNull()).groupBy("user_id", "month").agg(
+        F.max_by("city", "stay_no").alias("home_city")
+    )
+    previous = F.lag("home_city").over(Window.partitionBy("user_id").orderBy("month"))
+    return at_ends.withColumn("previous_home", previous).filter(
+        ~F.col("previous_home").eqNullSafe(F.col("home_city"))
+    ).select("user_id", "month", "previous_home", "home_city")
+
+
 def whereabouts(
     stays: DataFrame, min_days: int = HOME_MIN_DAYS, include_open_stay: bool = True
 ) -> DataFrame:
@@ -182,16 +215,26 @@ def travel_summary(trk: DataFrame) -> DataFrame:
     )
 
 
-def cities_so_far(trk: DataFrame) -> DataFrame:
+def cities_so_far(trk: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """At each track event, the user's towns visited up to and including it, by name.
 
     Each user's first visits (at most one per town) are attached to the user's
     events by an equi-join on user_id, then filtered by the event's position.
+    Users with more than ``block_rows`` events have their few visits broadcast
+    instead, so that their events stay spread over the tasks that read them.
     """
     fv = first_visits(trk).groupBy("user_id").agg(
         F.collect_list(F.struct(F.col("first").alias("k"), F.col("city").alias("c"))).alias("_fv")
     )
-    j = trk.select("user_id", "event_id", "time_utc", "city").join(fv, "user_id")
+    events = trk.select("user_id", "event_id", "time_utc", "city")
+    busy = busy_keys(trk, "user_id", block_rows)
+    if busy is None:
+        j = events.join(fv, "user_id")
+    else:
+        few = broadcast_if_few(busy, MAX_BROADCAST_KEYS)
+        theirs = broadcast_if_few(fv.join(few, "user_id", "left_semi"), MAX_BROADCAST_KEYS)
+        others = events.join(few, "user_id", "left_anti").join(fv, "user_id")
+        j = events.join(theirs, "user_id").unionByName(others)
     me = F.struct(F.col("time_utc"), F.col("event_id"))
     cities = F.array_sort(F.transform(F.filter("_fv", lambda x: x["k"] <= me), lambda x: x["c"]))
     return j.select("user_id", "event_id", "city", cities.alias("cities"))

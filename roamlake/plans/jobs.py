@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from roamlake.functions.geo import haversine_km, is_located
 from roamlake.functions.keys import surrogate_key
 from roamlake.functions.timefn import local_time
-from roamlake.operators import quality, social, trajectory, zones
+from roamlake.operators import presence, quality, social, trajectory, zones
 from roamlake.operators.spatial import (
     TownIndex,
     box_matches,
     fill_positions,
     overlapping_boxes,
     pairs_within_radius,
+    reassigned,
 )
 from roamlake.plans import marts
 from roamlake.session import cut_lineage, shared_dir
@@ -117,6 +118,17 @@ def overlapping_city_boxes(spark: SparkSession, lake_dir: str) -> DataFrame:
     return overlapping_boxes(cities_of(spark, lake_dir), deg=0.02)
 
 
+def town_change_impact(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Located events and users that the pending town changes move to another or a renamed town."""
+    cities = cities_of(spark, lake_dir)
+    changed = merge.merge_city_changes(cities, read_city_changes(spark, table_path(lake_dir, "city_changes")))
+    ev = events_of(spark, lake_dir).select("event_id", "user_id", "latitude", "longitude")
+    moved = reassigned(ev, cities, cut_lineage(changed, "cities"))
+    return moved.groupBy("old_city_id", "new_city_id", "old_city", "new_city").agg(
+        F.count("*").alias("events"), F.count_distinct("user_id").alias("users")
+    )
+
+
 def event_surrogate_key(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Every raw row with a unique 64-bit row key."""
     raw = read_events(spark, table_path(lake_dir, "geo_events"))
@@ -170,6 +182,20 @@ def home_city(spark: SparkSession, lake_dir: str) -> DataFrame:
     return trajectory.home_city(_stays(spark, lake_dir))
 
 
+def home_moves(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Each user's home town as of the month ends at which it changed: relocation, not travel."""
+    return trajectory.home_moves(_track(spark, lake_dir))
+
+
+def town_dwell_by_hour(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Users present and quiet per town and local hour, to time offers for people in town."""
+    cities = cities_of(spark, lake_dir)
+    events = events_of(spark, lake_dir).select("event_id", "user_id", "time_utc", "latitude", "longitude", "timezone")
+    events = cut_lineage(TownIndex(cities).nearest(events), "events")
+    stays = cut_lineage(trajectory.city_stays(trajectory.track_of_zoned(events)), "stays")
+    return presence.dwell_by_hour(events, stays, cities)
+
+
 def travel_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Distinct towns per user in first-visit order."""
     return trajectory.travel_summary(_track(spark, lake_dir))
@@ -480,6 +506,23 @@ def channel_geo_reach(spark: SparkSession, lake_dir: str) -> DataFrame:
     )
 
 
+def recommendation_outcomes(spark: SparkSession, lake_dir: str, as_of: str = "2024-07-01 00:00:00") -> DataFrame:
+    """For every pair recommended at ``as_of`` (UTC), whether and when the two first messaged.
+
+    The pairs come from what had happened and landed by then, the messages from the whole feed.
+    """
+    cols = ["event_id", "user_id", "event_type", "time_utc", "latitude", "longitude", "timezone", "recipient_id", "channel_id"]
+    at = F.lit(as_of).cast("timestamp_ntz")
+    known = _raw(spark, lake_dir).filter((F.col("time_utc") < at) & (F.col("ingested_at") <= at))
+    pairs, _ = marts.recommendation_candidates(cut_lineage(latest_per_event(known).select(*cols), "events"))
+    return social.first_messages(pairs, events_of(spark, lake_dir)).select(
+        "user_left", "user_right",
+        F.when(F.col("first_message_at").isNull(), "none").when(F.col("first_message_at") < at, "already")
+        .otherwise("later").alias("outcome"),
+        "first_message_at",
+    )
+
+
 def recommendation_funnel(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Pairs surviving each recommendation rule in turn."""
     ev = _social_events(spark, lake_dir)
@@ -604,3 +647,11 @@ def daily_mart_refresh(spark: SparkSession, lake_dir: str, out_root: str | None
 
     out_root = out_root or f"{shared_dir(spark)}/marts"
     return refresh_marts(spark, lake_dir, out_root, processed_at)
+
+
+def next_day_refresh(spark: SparkSession, lake_dir: str, out_root: str | None = None, processed_at=None) -> DataFrame:
+    """The next day's run: merge the landing and the town changes, rebuild the marts, report what changed."""
+    from roamlake.plans.refresh import refresh_next_day
+
+    out_root = out_root or f"{shared_dir(spark)}/marts"
+    return refresh_next_day(spark, lake_dir, store_of(spark, lake_dir), out_root, processed_at)

@@ -183,6 +183,49 @@ best AS (
 SELECT u.user_id, b.home_city, b.home_since, b.home_days
 FROM (SELECT DISTINCT user_id FROM trk) u LEFT JOIN best b USING (user_id)"""
 
+HOMES_AT_MONTH_ENDS = f"""WITH {_EV}, {_NEAREST}, {_TRACK},
+ends AS (
+  SELECT unnest(generate_series(date_trunc('month', min(time_utc)) + INTERVAL 1 MONTH,
+                                date_trunc('month', max(time_utc)) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS m
+  FROM trk
+),
+so_far AS (
+  SELECT m, user_id, stay_no, city, min(time_utc) AS a, max(time_utc) AS l
+  FROM numbered JOIN ends ON time_utc < m GROUP BY ALL
+),
+lasting AS (
+  SELECT *, coalesce(lead(a) OVER (PARTITION BY m, user_id ORDER BY stay_no), l) AS e FROM so_far
+),
+at_end AS (
+  SELECT m, user_id, arg_max(city, stay_no) FILTER (epoch_us(e) - epoch_us(a) >= 27 * 86400000000) AS home
+  FROM lasting GROUP BY ALL
+),
+dated AS (SELECT *, lag(home) OVER (PARTITION BY user_id ORDER BY m) AS before FROM at_end)
+SELECT user_id, CAST(m - INTERVAL 1 MONTH AS DATE) AS month, before AS previous_home, home AS home_city
+FROM dated WHERE home IS DISTINCT FROM before"""
+
+TOWN_PRESENCE_BY_LOCAL_HOUR = f"""WITH {_EV}, {_NEAREST}, {_TRACK},
+zones AS (
+  SELECT city, timezone AS tz FROM (
+    SELECT * FROM geo_cities QUALIFY row_number() OVER (PARTITION BY city ORDER BY city_id) = 1
+  ) WHERE timezone IS NOT NULL
+),
+moments AS (
+  SELECT user_id, city, unnest(generate_series(arrived_at, ended_at, INTERVAL 30 MINUTE)) AS t FROM stays
+  UNION ALL SELECT user_id, city, ended_at FROM stays
+),
+present AS (
+  SELECT DISTINCT user_id, city, date_trunc('hour', timezone(tz, timezone('UTC', t))) AS h
+  FROM moments JOIN zones USING (city)
+),
+active AS (
+  SELECT DISTINCT e.user_id, city, date_trunc('hour', timezone(tz, timezone('UTC', e.time_utc))) AS h
+  FROM ev e JOIN (SELECT DISTINCT user_id, city FROM stays) USING (user_id) JOIN zones USING (city)
+)
+SELECT p.city, CAST(hour(p.h) AS INTEGER) AS local_hour, count(DISTINCT p.user_id)::BIGINT AS users,
+  count(*)::BIGINT AS user_hours, count_if(a.h IS NULL)::BIGINT AS quiet_hours
+FROM present p LEFT JOIN active a ON a.user_id = p.user_id AND a.city = p.city AND a.h = p.h GROUP BY ALL"""
+
 TOWNS_IN_FIRST_VISIT_ORDER = f"""WITH {_EV}, {_NEAREST}, {_TRACK},
 fv AS (SELECT user_id, city, min(time_utc) AS t, min_by(event_id, (time_utc, event_id)) AS e FROM trk GROUP BY user_id, city)
 SELECT user_id, count(*)::BIGINT AS travel_count, array_to_string(list(city ORDER BY t, e), '|') AS travel_array
@@ -325,6 +368,22 @@ SELECT city_id, city, latitude, longitude, timezone FROM geo_cities WHERE city_i
 UNION ALL
 SELECT city_id, city, latitude, longitude, timezone FROM last WHERE op = 'upsert'"""
 
+def _nearest_of(towns: str, name: str) -> str:
+    """Each event's nearest row of a table of towns, all towns measured."""
+    return f"""{name} AS (
+  SELECT e.event_id, e.user_id, c.city_id, c.city
+  FROM ev e, {towns} c WHERE {_LOCATED.replace('latitude', 'e.latitude').replace('longitude', 'e.longitude')}
+  QUALIFY row_number() OVER (
+    PARTITION BY e.event_id ORDER BY {_hav('e.latitude', 'e.longitude', 'c.latitude', 'c.longitude')}, c.city, c.city_id) = 1
+)"""
+
+
+EVENTS_MOVED_BY_TOWN_CHANGES = f"""WITH {_EV}, changed AS ({TOWNS_AFTER_CHANGES}),
+{_nearest_of('geo_cities', 'o')}, {_nearest_of('changed', 'n')}
+SELECT o.city_id AS old_city_id, n.city_id AS new_city_id, o.city AS old_city, n.city AS new_city,
+  count(*)::BIGINT AS events, count(DISTINCT o.user_id)::BIGINT AS users
+FROM o JOIN n USING (event_id) WHERE o.city_id <> n.city_id OR o.city <> n.city GROUP BY ALL"""
+
 VALID_LANDED_EVENTS = f"""WITH {_EV}
 SELECT *, CAST(time_utc AS DATE) AS event_date FROM ev
 WHERE event_type IN ('message','reaction','subscription','registration')
@@ -420,6 +479,20 @@ SELECT b.user_id, count(*)::BIGINT AS recommendations, count(DISTINCT n.city)::B
 FROM sides b LEFT JOIN pnear n ON n.user_id = b.other GROUP BY b.user_id"""
 )
 
+CONTACT_AFTER_RECOMMENDATION = (
+    "WITH " + _EV_AS_OF + ", " + _MEMBERS + ", " + _PAIRS + ", " + _POS + ", " + _NEARBY + ", " + _RECS
+    + _EV.replace("ev AS", ", everything AS", 1) + """,
+met AS (
+  SELECT least(user_id, recipient_id) AS user_left, greatest(user_id, recipient_id) AS user_right,
+         min(time_utc) AS first_message_at
+  FROM everything WHERE event_type = 'message' AND recipient_id IS NOT NULL GROUP BY ALL
+)
+SELECT user_left, user_right, first_message_at,
+  CASE WHEN first_message_at IS NULL THEN 'none'
+       WHEN first_message_at >= TIMESTAMP '2024-07-01 00:00:00' THEN 'later' ELSE 'already' END AS outcome
+FROM recs LEFT JOIN met USING (user_left, user_right)"""
+)
+
 PAIR_FUNNEL = (
     "WITH " + _EV + ", " + _MEMBERS + ", " + _PAIRS + ", " + _POS + ", " + _NEARBY + """,
 s2 AS (SELECT * FROM pairs ANTI JOIN contacts USING (user_left, user_right)),
@@ -569,6 +642,8 @@ ORACLE_SQL = {
     "user_city_moves": TOWN_MOVES,
     "city_stays": TOWN_STAYS,
     "home_city": HOME_TOWNS,
+    "home_moves": HOMES_AT_MONTH_ENDS,
+    "town_dwell_by_hour": TOWN_PRESENCE_BY_LOCAL_HOUR,
     "travel_summary": TOWNS_IN_FIRST_VISIT_ORDER,
     "cities_so_far": TOWNS_SO_FAR,
     "travel_frequency": TRAVEL_RATES,
@@ -582,6 +657,7 @@ ORACLE_SQL = {
     "event_delta_merge": EVENTS_AFTER_DELTA,
     "event_delta_audit": DELTA_OUTCOMES,
     "city_change_merge": TOWNS_AFTER_CHANGES,
+    "town_change_impact": EVENTS_MOVED_BY_TOWN_CHANGES,
     "raw_event_ingest": VALID_LANDED_EVENTS,
     "channel_members": CHANNEL_MEMBERSHIP,
     "channel_member_pairs": SHARED_CHANNEL_PAIRS,
@@ -592,6 +668,7 @@ ORACLE_SQL = {
     "friend_recommendation_mart": FRIEND_RECOMMENDATIONS,
     "friend_recommendation_two_subscriptions": FRIEND_RECOMMENDATIONS_TWO_SUBSCRIPTIONS,
     "recommendations_per_user": RECOMMENDATIONS_RECEIVED,
+    "recommendation_outcomes": CONTACT_AFTER_RECOMMENDATION,
     "recommendation_funnel": PAIR_FUNNEL,
     "channel_geo_reach": CHANNEL_REACH,
     "zone_events_mart": ZONE_WEEKLY_ACTIVITY,

@@ -1,19 +1,22 @@
-"""The daily refresh of the three marts, and the incremental profile refresh."""
+"""The daily refresh of the three marts, the next day's whole run, and the incremental profile refresh."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamlake.operators import trajectory, zones
+from roamlake.operators.changes import table_changes
 from roamlake.operators.spatial import TownIndex
 from roamlake.plans import marts
 from roamlake.schemas import EVENT_COLUMNS
 from roamlake.session import cut_lineage
 from roamlake.sources.dedup import latest_per_event
-from roamlake.sources.merge import merge_event_delta
-from roamlake.sources.sinks import new_version, publish, read_published
-from roamlake.sources.tables import read_cities, read_events, table_path
+from roamlake.sources.merge import merge_city_changes, merge_event_delta
+from roamlake.sources.sinks import new_version, publish
+from roamlake.sources.tables import read_cities, read_city_changes, read_delta, read_events, table_path
 
 # Where each mart lives under the lake root.
 MART_PATHS = {
@@ -23,16 +26,19 @@ MART_PATHS = {
 }
 
 
-def refresh_marts(
-    spark: SparkSession,
-    lake_dir: str,
-    out_root: str,
-    processed_at=None,
-) -> DataFrame:
-    """Rebuild and publish the three marts; return (mart, row_count).
+# What identifies a row of each mart.
+MART_KEYS = {
+    "user_profile": ["user_id"],
+    "zone_events": ["month", "week", "zone_id"],
+    "friend_recommendation": ["user_left", "user_right"],
+}
+
 
-    The deduplicated events with their nearest towns are written once to the
-    shared checkpoint folder and read back by all three marts, which cuts the
+def rebuild_marts(events: DataFrame, cities: DataFrame, out_root: str, processed_at=None) -> dict[str, str]:
+    """Build and publish the three marts of deduplicated events; return the folder of each.
+
+    The events with their nearest towns are written once to the shared
+    checkpoint folder and read back by all three marts, which cuts the
     lineage (a lost executor recomputes from that table, not from the raw
     feed).  Each mart is published as a new version only after it is fully
     written; the recommendation mart goes last, after the other two succeeded.
@@ -40,24 +46,59 @@ def refresh_marts(
     leaves the previous marts current.
     """
     run = new_version()
-    towns = TownIndex(read_cities(spark, table_path(lake_dir, "geo_cities")))
-    events = latest_per_event(read_events(spark, table_path(lake_dir, "geo_events")))
+    towns = TownIndex(cities)
     events = cut_lineage(towns.nearest(events), "events")
-
     built = [
         ("user_profile", lambda: marts.user_profile_from_track(trajectory.track_of_zoned(events))),
         ("zone_events", lambda: zones.zone_table(zones.weekly_counts(events, zone="city"))),
         ("friend_recommendation", lambda: marts.friend_recommendation(
             events.select(*EVENT_COLUMNS), towns, processed_at=processed_at)),
     ]
-    counts = []
-    for name, build in built:
-        path = f"{out_root.rstrip('/')}/{MART_PATHS[name]}"
-        publish(build(), path, version=run)
-        counts.append((name, read_published(spark, path).count()))
+    return {name: publish(build(), f"{out_root.rstrip('/')}/{MART_PATHS[name]}", version=run) for name, build in built}
+
+
+def refresh_marts(
+    spark: SparkSession,
+    lake_dir: str,
+    out_root: str,
+    processed_at=None,
+) -> DataFrame:
+    """Rebuild and publish the three marts of a lake; return (mart, row_count)."""
+    cities = read_cities(spark, table_path(lake_dir, "geo_cities"))
+    events = latest_per_event(read_events(spark, table_path(lake_dir, "geo_events")))
+    made = rebuild_marts(events, cities, out_root, processed_at)
+    counts = [(name, spark.read.parquet(path).count()) for name, path in made.items()]
     return spark.createDataFrame(counts, "mart string, row_count bigint")
 
 
+def refresh_next_day(spark: SparkSession, lake_dir: str, store: str, out_root: str, processed_at=None) -> DataFrame:
+    """Apply a day's landing of events and town changes, rebuild the three marts, and report per
+    mart how many rows it had and has, and how many were added, removed, changed or not.
+
+    The merged events and towns are published under ``store`` as ``events_merged`` and
+    ``cities_merged``, and the marts are built from these tables.  The marts of the lake before
+    the landing are published first, so the versions compared are both whole.  Applying the same
+    landing again gives the same marts.
+    """
+    raw = read_events(spark, table_path(lake_dir, "geo_events"))
+    cities = read_cities(spark, table_path(lake_dir, "geo_cities"))
+    before = rebuild_marts(latest_per_event(raw), cities, out_root, processed_at)
+
+    delta = read_delta(spark, table_path(lake_dir, "event_delta"))
+    changes = read_city_changes(spark, table_path(lake_dir, "city_changes"))
+    events = spark.read.parquet(publish(merge_event_delta(raw, delta), f"{store}/events_merged"))
+    towns = spark.read.parquet(publish(merge_city_changes(cities, changes), f"{store}/cities_merged"))
+    after = rebuild_marts(events, towns, out_root, processed_at)
+
+    reports = [
+        table_changes(
+            spark.read.parquet(before[name]), spark.read.parquet(after[name]), keys, ignored=("processed_dttm",)
+        ).select(F.lit(name).alias("mart"), "*")
+        for name, keys in MART_KEYS.items()
+    ]
+    return reduce(DataFrame.unionByName, reports)
+
+
 def affected_users(events: DataFrame, delta: DataFrame) -> DataFrame:
     """Users whose profile a delta can change: users of the delta rows and the
     current owners of the delta's event ids."""
