@@ -18,6 +18,7 @@ import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ from roamlake.session import cut_lineage
 #: Pairs of ids that one table of counts holds (about 20 bytes each in every worker).
 TABLE_PAIRS = 4_000_000
 #: Documents are aligned in runs of about this many bytes of text.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 2_000_000
 
 FIGURES = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, a_ids binary, b_ids binary"
 
@@ -90,10 +91,12 @@ def _binary(bounds: np.ndarray, values: np.ndarray) -> pa.LargeBinaryArray:
     return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(values)])
 
 
-def align(a_ids: list[np.ndarray], b_ids: list[np.ndarray], a_sizes: np.ndarray, b_sizes: np.ndarray) -> Alignment:
-    """Lay the tokens of both sides over each other, for all documents of a run at once."""
-    a_bounds, b_bounds = (np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int64) for ids in (a_ids, b_ids))
-    a, b = (np.concatenate([np.zeros(0, np.int64), *ids]).astype(np.int64) for ids in (a_ids, b_ids))
+def align(a: np.ndarray, b: np.ndarray, a_bounds: np.ndarray, b_bounds: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> Alignment:
+    """Lay the tokens of both sides over each other, for all documents of a run at once.
+
+    `a` and `b` hold the ids of all documents in a row, with their bounds.
+    """
+    a, b = a.astype(np.int64), b.astype(np.int64)
     a_ends, b_ends = np.cumsum(a_sizes[a]), np.cumsum(b_sizes[b])
     # Bit 1 marks the end of an A token at a byte, bit 2 that of a B token.
     ending = np.zeros(int(a_ends[-1]) + 1 if len(a) else 1, np.uint8)
@@ -151,7 +154,8 @@ class Encoder:
         a_ids, b_ids = list(map(self.a_encode, distinct)), self.b_model.encode([x[1:] for x in distinct])
         spelled = np.array([b"".join(map(self.b_tokens.__getitem__, ids)) == x.encode() for x, ids in zip(distinct, b_ids, strict=True)], bool)
         a_ids, b_ids = ([ids if ok else [] for ids, ok in zip(own, spelled, strict=True)] for own in (a_ids, b_ids))
-        run = align(a_ids, b_ids, self.a_sizes, self.b_sizes)
+        (a, a_bounds), (b, b_bounds) = map(_flat, (a_ids, b_ids))
+        run = align(a, b, a_bounds, b_bounds, self.a_sizes, self.b_sizes)
 
         # Texts with an altered word keep none.
         altered = np.concatenate(([0], np.cumsum(~spelled[word])))[bounds]
@@ -167,24 +171,43 @@ class Encoder:
 
         ends, groups = joined(run.group_texts())
         digests = [hashlib.sha256(groups[i : j - 1]).hexdigest() if j > i else "" for i, j in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
-        ids = [joined(_binary(4 * b, x.astype(np.uint32))) for b, x in ((run.a_bounds, run.a_ids), (run.b_bounds, run.b_ids))]
+        kinds = id_type(self.a_sizes), id_type(self.b_sizes)
+        sides = zip(kinds, (run.a_bounds, run.b_bounds), (run.a_ids, run.b_ids), strict=True)
+        ids = [joined(_binary(kind.itemsize * own, x.astype(kind))) for kind, own, x in sides]
         counts = [np.diff(np.concatenate(([0], np.cumsum(np.diff(b)[word])))[bounds]) for b in (run.group_bounds, run.link_bounds)]
         return [
-            *(pa.array(np.diff(ends) // 4) for ends, _ in ids), *map(pa.array, counts), pa.array(digests, pa.string()),
+            *(pa.array(np.diff(ends) // kind.itemsize) for kind, (ends, _) in zip(kinds, ids, strict=True)), *map(pa.array, counts), pa.array(digests, pa.string()),
             *(_binary(*own).cast(pa.binary()) for own in ids),
         ]
 
 
-def _aligned_runs(a_sizes: np.ndarray, b_sizes: np.ndarray, batches: Iterator[pa.RecordBatch]):
-    """Written ids in runs of rows of bounded size, each with its alignment."""
+def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of ids in a row, and their bounds."""
+    bounds = np.concatenate(([0], np.cumsum(list(map(len, ids))))).astype(np.int64)
+    return np.fromiter(chain.from_iterable(ids), np.int64, int(bounds[-1])), bounds
+
+
+def _written(column: pa.BinaryArray, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The same of ids written as bytes, without a copy."""
+    _, offsets, data = column.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
+    held = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]] if bounds[-1] > bounds[0] else np.zeros(0, np.uint8)
+    return held.view(kind), (bounds - bounds[0]) // kind.itemsize
+
+
+def id_type(sizes: np.ndarray) -> np.dtype:
+    """The smallest type that holds all ids of a vocabulary."""
+    return np.dtype(np.min_scalar_type(len(sizes) - 1))
+
+
+def _aligned_runs(a_sizes: np.ndarray, b_sizes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Alignment]]:
+    """Rows of written ids in runs of bounded size, each with its alignment."""
     for batch in batches:
-        a_ids, b_ids = ([np.frombuffer(x, np.uint32) for x in batch.column(c).to_pylist()] for c in ("a_ids", "b_ids"))
-        begin, held = 0, 0
-        for i, ids in enumerate(a_ids, 1):
-            held += int(a_sizes[ids].sum())
-            if held >= SLICE_BYTES or i == len(a_ids):
-                yield batch.slice(begin, i - begin), align(a_ids[begin:i], b_ids[begin:i], a_sizes, b_sizes)
-                begin, held = i, 0
+        for rows in equal_slices(batch.column("a_ids"), SLICE_BYTES):
+            begin = rows.offset - batch.column("a_ids").offset
+            own = batch.slice(begin, len(rows))
+            (a, a_bounds), (b, b_bounds) = (_written(own.column(c), id_type(x)) for c, x in (("a_ids", a_sizes), ("b_ids", b_sizes)))
+            yield own, align(a, b, a_bounds, b_bounds, a_sizes, b_sizes)
 
 
 def _with_columns(df: DataFrame, without: str, added: str, function: Callable) -> DataFrame:
