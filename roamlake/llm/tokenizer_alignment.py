@@ -268,6 +268,8 @@ def align_tokenizers(
     tables = -(-pairs.count() // table_pairs)
     for table in range(tables):
         own = pairs.where(F.col("pair") % len(b_sizes) % tables == table).toArrow().column(0).to_numpy()
+        if table:
+            out = cut_lineage(out, "link-counts")
         out = _add_counts(out, ids, PerfectHash(own), a_sizes, b_sizes)
     return out.drop("a_ids", "b_ids")
 
@@ -300,4 +302,4 @@ def _add_counts(out: DataFrame, ids: DataFrame, pairs: PerfectHash, a_sizes: np.
                 sums.append(pa.array(np.diff(total[run.link_bounds]) + rows.column(name).to_numpy()))
             yield rows, sums
 
-    return cut_lineage(_with_columns(out, "", "n_best long, count_sum long", looked_up), "link-counts")
+    return _with_columns(out, "", "n_best long, count_sum long", looked_up)
