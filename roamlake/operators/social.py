@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roamlake.functions.geo import is_located
 from roamlake.functions.keys import canonical_pair
+from roamlake.operators.sequence import MAX_BROADCAST_KEYS, broadcast_if_few
 
 # Members of a channel that meet under one key of the self-join; its pairs are at most the square.
 BUCKET_MEMBERS = 1_000
@@ -31,18 +32,27 @@ def channel_members(events: DataFrame, min_events: int = 1) -> DataFrame:
 
 
 def member_pairs(members: DataFrame, bucket_members: int = BUCKET_MEMBERS) -> DataFrame:
-    """Unordered pairs sharing at least one channel, with ``shared_channels``.
+    """Unordered pairs sharing at least one channel, with ``shared_channels``."""
+    met = channel_meetings(members, bucket_members)
+    return met.groupBy("user_left", "user_right").agg(F.count("*").alias("shared_channels"))
+
+
+def channel_meetings(members: DataFrame, bucket_members: int = BUCKET_MEMBERS) -> DataFrame:
+    """Unordered pairs of members of one channel, for each channel: channel_id, user_left, user_right.
 
     Members of a channel fall into buckets of about ``bucket_members``.  The
     join key is (channel, i, j) with i <= j: a member of bucket b meets keys
     (b, j) for j >= b as the left side and keys (i, b) for i <= b as the right
     side, so every key pairs one bucket with one bucket, however large the
-    channel is.  Each unordered pair is produced once per shared channel.
+    channel is.
+    Only channels with several buckets are listed and joined to the members, by
+    broadcast, so that members are dealt out before they meet.  ``members`` are
+    read several times and should be a written table.
     """
-    buckets = members.groupBy("channel_id").agg(F.ceil(F.count("*") / bucket_members).cast("int").alias("_n"))
-    m = members.select("channel_id", "user_id").join(buckets, "channel_id").withColumn(
-        "_b", F.pmod(F.xxhash64("user_id"), F.col("_n")).cast("int")
-    )
+    m = members.select("channel_id", "user_id")
+    crowded = m.groupBy("channel_id").agg(F.ceil(F.count("*") / bucket_members).cast("int").alias("_n")).filter("_n > 1")
+    m = m.join(broadcast_if_few(crowded, MAX_BROADCAST_KEYS), "channel_id", "left").withColumn("_n", F.coalesce("_n", F.lit(1)))
+    m = m.withColumn("_b", F.pmod(F.xxhash64("user_id"), F.col("_n")).cast("int"))
     left = m.select(
         "channel_id", F.col("user_id").alias("user_left"), F.col("_b").alias("_i"),
         F.explode(F.sequence(F.col("_b"), F.col("_n") - 1)).alias("_j"),
@@ -56,8 +66,7 @@ def member_pairs(members: DataFrame, bucket_members: int = BUCKET_MEMBERS) -> Da
     keep = (F.col("_i") < F.col("_j")) | (F.col("user_left") < F.col("user_right"))
     j = j.filter(keep & (F.col("user_left") != F.col("user_right")))
     lo, hi = canonical_pair("user_left", "user_right")
-    j = j.select("channel_id", lo.alias("user_left"), hi.alias("user_right"))
-    return j.groupBy("user_left", "user_right").agg(F.count("*").alias("shared_channels"))
+    return j.select("channel_id", lo.alias("user_left"), hi.alias("user_right"))
 
 
 def contact_edges(events: DataFrame) -> DataFrame:

@@ -16,10 +16,11 @@ Nearest town
 Pairs within a radius
     Positions become 3-D points on the sphere, floored into cubes whose side is
     the radius.  A chord is never longer than its arc, so two users within the
-    radius lie in the same or adjacent cubes.  Points are joined along the list of
-    adjacent cubes that both hold points, then filtered by the exact haversine
-    distance.  Points of a crowded cube fall into buckets of bounded size, and
-    each join key pairs one bucket with one bucket, however crowded a place is.
+    radius lie in the same or adjacent cubes.  Points visit the cubes next to
+    theirs, meet the points there, and are filtered by the exact haversine
+    distance.  Where a cube is crowded, its points and its visitors fall into
+    buckets of bounded size before they meet, and each join key pairs one bucket
+    with one bucket, however crowded a place is.
     Poles and the antimeridian need no special case.
 """
 
@@ -32,6 +33,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamlake.functions.geo import EARTH_RADIUS_KM, haversine_km, is_located, within_box
+from roamlake.operators.sequence import (
+    DEFAULT_BLOCK_ROWS,
+    MAX_BROADCAST_KEYS,
+    broadcast_if_few,
+    carry_forward,
+)
 
 # Upper bound on cells of the fine grid of the nearest-town index.
 MAX_INDEX_CELLS = 20_000
@@ -366,38 +373,40 @@ def pairs_within_radius(
 
     # Two cubes meet from one side only, unless the probed points are one side.
     steps = [d for d in itertools.product((-1, 0, 1), repeat=3) if probe is not None or d >= (0, 0, 0)]
-    moved = [
+    moved = F.explode(F.array(*[
         F.struct(
             *[(F.col(f"cube.{axis}") + by).alias(axis) for axis, by in zip("xyz", d, strict=True)],
             *([F.col("cube.group")] if group else []),
         )
         for d in steps
-    ]
-    buckets = points.groupBy("cube").agg(F.ceil(F.count("*") / bucket_points).cast("int").alias("n"))
-    meetings = (
-        buckets.select("cube", F.col("n").alias("n_cube"), F.explode(F.array(*moved)).alias("other"))
-        .join(buckets.select(F.col("cube").alias("other"), F.col("n").alias("n_other")), "other")
+    ]))
+    # Points visit the cubes around them.  Only cubes with many points, or many visitors, are
+    # listed, with the number of buckets of each; in all others everybody meets under one key.
+    crowded = points.groupBy("cube").agg(F.ceil(F.count("*") / bucket_points).alias("n")).filter("n > 1")
+    sizes = (
+        crowded.select(F.col("cube").alias("place"), F.col("n").alias("own"), F.lit(0).alias("visiting"))
+        .unionByName(crowded.select(moved.alias("place"), F.lit(1).alias("own"), F.col("n").alias("visiting")))
+        .groupBy("place").agg(F.max("own").alias("own"), F.greatest(F.sum("visiting"), F.lit(1)).alias("visiting"))
     )
-    if probe is not None:
-        meetings = meetings.join(probed.select("cube").distinct(), "cube", "left_semi")
+    sizes = broadcast_if_few(sizes, MAX_BROADCAST_KEYS)
 
     def bucket(n: str) -> Column:
-        return F.pmod(F.xxhash64("_k"), F.col(n)).cast("int")
+        return F.pmod(F.xxhash64("_k"), F.coalesce(n, F.lit(1)))
 
     def every(n: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(n, F.lit(1)) - 1))
 
-    one = probed.join(meetings, "cube").select(
+    one = probed.select("*", moved.alias("place")).join(sizes, "place", "left").select(
         F.col("_k").alias("a"), F.col("_lat").alias("a_lat"), F.col("_lon").alias("a_lon"),
-        "cube", "other", bucket("n_cube").alias("i"), every("n_other").alias("j"),
+        (F.col("cube") == F.col("place")).alias("at_home"), "place", bucket("visiting").alias("i"), every("own").alias("j"),
     )
-    two = points.withColumnRenamed("cube", "other").join(meetings, "other").select(
+    two = points.withColumnRenamed("cube", "place").join(sizes, "place", "left").select(
         F.col("_k").alias("b"), F.col("_lat").alias("b_lat"), F.col("_lon").alias("b_lon"),
-        "cube", "other", every("n_cube").alias("i"), bucket("n_other").alias("j"),
+        "place", every("visiting").alias("i"), bucket("own").alias("j"),
     )
-    once = (F.col("a") < F.col("b")) | ((F.col("cube") != F.col("other")) & (F.col("a") != F.col("b")))
+    once = (F.col("a") < F.col("b")) | (~F.col("at_home") & (F.col("a") != F.col("b")))
     pairs = (
-        one.join(two, ["cube", "other", "i", "j"])
+        one.join(two, ["place", "i", "j"])
         .filter(F.col("a") != F.col("b") if probe is not None else once)
         .withColumn("distance_km", haversine_km("a_lat", "a_lon", "b_lat", "b_lon"))
         .filter(F.col("distance_km") <= F.lit(radius_km))
@@ -433,8 +442,6 @@ def fill_positions(events: DataFrame, block_rows: int | None = None) -> DataFram
     earliest located one (``filled`` true).  Users without any located event
     keep NULLs (``filled`` false).  The row count never changes.
     """
-    from roamlake.operators.sequence import DEFAULT_BLOCK_ROWS, carry_forward
-
     pos = F.when(
         is_located("latitude", "longitude"),
         F.struct(F.col("latitude").alias("lat"), F.col("longitude").alias("lon")),

@@ -439,7 +439,7 @@ def channel_members(spark: SparkSession, lake_dir: str, min_events: int = 1) ->
 
 def channel_member_pairs(spark: SparkSession, lake_dir: str) -> DataFrame:
     """All unordered pairs of users sharing a channel, with the shared channel count."""
-    return social.member_pairs(social.channel_members(events_of(spark, lake_dir)))
+    return social.member_pairs(cut_lineage(social.channel_members(events_of(spark, lake_dir)), "members"))
 
 
 def contact_edges(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -450,7 +450,7 @@ def contact_edges(spark: SparkSession, lake_dir: str) -> DataFrame:
 def uncontacted_member_pairs(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Pairs sharing a channel that never exchanged a message."""
     ev = events_of(spark, lake_dir)
-    pairs = social.member_pairs(social.channel_members(ev))
+    pairs = social.member_pairs(cut_lineage(social.channel_members(ev), "members"))
     return social.exclude_contacts(pairs, social.contact_edges(ev))
 
 
@@ -532,7 +532,7 @@ def recommendation_funnel(spark: SparkSession, lake_dir: str) -> DataFrame:
     contacted = social.contact_edges(ev).select(*both, F.lit(True).alias("contacted"))
     near = pairs_within_radius(pos, marts.FRIEND_RADIUS_KM).select(*both, F.lit(True).alias("near"))
     # The pairs are built once; each carries what the rules ask, and one aggregate counts them.
-    pairs = social.member_pairs(social.channel_members(ev)).select(*both)
+    pairs = social.member_pairs(cut_lineage(social.channel_members(ev), "members")).select(*both)
     pairs = pairs.join(contacted, both, "left").join(near, both, "left")
     pairs = pairs.join(left, "user_left", "left").join(right, "user_right", "left")
     fresh = F.col("contacted").isNull()

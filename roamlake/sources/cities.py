@@ -65,12 +65,15 @@ def ingest_cities(spark: SparkSession, csv_path: str, raw_dir: str) -> DataFrame
 
     Writes ``<raw_dir>/geo`` (published versions) and ``<raw_dir>/geo_quarantine``,
     and keeps the landed content's fingerprint in ``<raw_dir>/geo/_FINGERPRINT``.
-    Returns the landed towns.
+    The fingerprint covers quarantined rows too, so a delivery that changes only these lands
+    as well.  Returns the landed towns.
     """
     good, bad = read_cities_csv(spark, csv_path)
     target = f"{raw_dir.rstrip('/')}/geo"
     stamp_path = f"{target}/_FINGERPRINT"
-    fp = content_fingerprint(good)
+    fp = content_fingerprint(good.withColumn("bad", F.lit(None)).unionByName(
+        bad.select(*good.columns, F.to_json(F.struct("_raw_id", "_raw_lat", "_raw_lon")).alias("bad"))
+    ))
     if read_text(spark, stamp_path) != fp:
         publish(good, target)
         publish(bad, f"{raw_dir.rstrip('/')}/geo_quarantine")

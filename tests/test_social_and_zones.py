@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from roamlake.operators import social
-from roamlake.operators.spatial import TownIndex
+from roamlake.operators.spatial import TownIndex, pairs_within_radius
 from roamlake.plans import marts
 from roamlake.schemas import EVENT_SCHEMA
 
@@ -89,3 +89,19 @@ def test_zone_counts_with_fill(spark):
     ]
     unfilled = marts.zone_events(ev, towns)
     assert unfilled.filter(F.col("zone_id").isNull()).agg(F.sum("week_event")).first()[0] == 2
+
+
+def test_crowded_groups_are_dealt_to_many_tasks_before_they_meet(spark):
+    # One channel and one place hold nearly everybody.
+    users = spark.range(600).withColumnRenamed("id", "user_id")
+    members = users.select(F.when(F.col("user_id") < 570, 1).otherwise(F.col("user_id")).alias("channel_id"), "user_id")
+    places = users.select("user_id", F.when(F.col("user_id") < 570, 0.0).otherwise(F.col("user_id") / 10).alias("latitude"), F.lit(0.0).alias("longitude"))
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for pairs in (social.channel_meetings(members, 20), pairs_within_radius(places, 1.0, bucket_points=20)):
+            # Rows keep the task that they met in: no task has most of them.
+            sizes = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(sizes) == 570 * 569 // 2 and max(sizes) < sum(sizes) / 3
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
