@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -55,6 +56,8 @@ _AROUND_NAMES = re.compile(
 _MAIN_NAMES = re.compile(r"(?:^|[\s_-])(?:article|article-?body|main|post-?(?:body|content)|entry-?content|story)(?=$|[\s_-])", re.IGNORECASE)
 _NAMING = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _TOKENS = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[a-zA-Z/][^<>]*\Z""", re.DOTALL)
+#: What swallows the rest of a page after its last complete tag.
+_UNCLOSED = re.compile(r"(?:<!--.*|<[a-zA-Z/][^<>]*)\Z", re.DOTALL)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?=\s|=|/|$)|display\s*:\s*none", re.IGNORECASE)
 
 #: A block of at least so many words is judged by itself.
@@ -87,6 +90,8 @@ def blocks(page: str) -> list[tuple[str, str | None, int]]:
     """
     found: list[tuple[str, str | None, int]] = []
     stack: list[tuple[str, str | None]] = []
+    opened: Counter[str] = Counter()  # elements of each name in the stack
+    last = page.rfind(">") + 1  # no tag ends after this
     place: str | None = None
     parts: list[str] = []
     linked = links = at = 0
@@ -100,8 +105,8 @@ def blocks(page: str) -> list[tuple[str, str | None, int]]:
         parts, linked = [], 0
 
     while at < len(page):
-        match = _TOKENS.search(page, at)
-        text = page[at : match.start() if match else len(page)]
+        match = _TOKENS.search(page, at, last)
+        text = page[at : match.start()] if match else _UNCLOSED.sub("", page[at:])
         if text and place != "silent":
             text = html.unescape(text)
             parts.append(text)
@@ -112,6 +117,8 @@ def blocks(page: str) -> list[tuple[str, str | None, int]]:
         at = match.end()
         name = (match[2] or "").lower()
         if not name:
+            if match[0].startswith("<!--") and not match[0].endswith("-->"):
+                break
             continue
         if name in _BLOCKS:
             close()
@@ -121,11 +128,12 @@ def blocks(page: str) -> list[tuple[str, str | None, int]]:
         if match[1]:
             if name == "a":
                 links = max(0, links - 1)
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if depth is not None:
+            if opened[name]:
+                depth = next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name)
                 outer = stack[depth - 1][1] if depth else None
                 if outer != place and name not in _BLOCKS:
                     close()
+                opened.subtract(inner for inner, _ in stack[depth:])
                 del stack[depth:]
                 place = outer
         elif name not in _VOID and not match[3].endswith("/"):
@@ -139,6 +147,7 @@ def blocks(page: str) -> list[tuple[str, str | None, int]]:
             if inside != place and name not in _BLOCKS:
                 close()
             stack.append((name, inside))
+            opened[name] += 1
             place = inside
     close()
     return found

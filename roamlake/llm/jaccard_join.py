@@ -341,8 +341,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def compared(batches):
         for batch in batches:
             linked = []
-            for left, right in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist(), strict=True):
-                left, right = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
+            for pair in zip(batch.column("left"), batch.column("right"), strict=True):
+                left, right = (np.frombuffer(x.as_buffer(), np.uint64) for x in pair)  # without copies
                 both = len(np.intersect1d(left, right, assume_unique=True))
                 linked.append(100 * both >= percent * (len(left) + len(right) - both))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))

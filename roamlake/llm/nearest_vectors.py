@@ -132,7 +132,7 @@ def nearest_neighbours(
     by_id = Window.partitionBy("key").orderBy("id")
     first_ids = rows.select("key", "id").withColumn("n", F.row_number().over(by_id)).where(F.col("n") <= k + 1)
     ids = first_ids.groupBy("key").agg(F.array_sort(F.collect_list("id")).alias("ids"))
-    distinct = cut_lineage(rows.groupBy("key").agg(F.first("vector").alias("vector"), F.max("asks").alias("asks")), "distinct")
+    distinct = cut_lineage(rows.groupBy("key").agg(F.first("vector").alias("vector"), F.max("asks").alias("asks"), F.min("id").alias("least")), "distinct")
     n = distinct.count()
     nothing = f"query_id {kind}, rank int, neighbour_id {kind}, score double"
     if not n:
@@ -152,14 +152,16 @@ def nearest_neighbours(
         return deal
 
     wide = f"key long, vector {distinct.schema['vector'].dataType.simpleString()}, lists array<int>"
-    listed = distinct.select("key", "vector").mapInArrow(dealt(False, 1), wide).select("key", "vector", F.col("lists")[0].alias("list"))
+    listed = distinct.select("least", "key", "vector").mapInArrow(dealt(False, 1), f"least {kind}, {wide}")
+    listed = listed.select("least", "key", "vector", F.col("lists")[0].alias("list"))
     listed = cut_lineage(listed, "lists")
     sizes = listed.groupBy("list").count()
     parts = (F.floor(F.col("count") / PART_ROWS) + 1).cast("int")
     # Sides of a part are packed in one row each, so that a task holds one part of a list at a time.
+    # Candidates stand in the order of their smallest ids, which decides between equal scores.
     candidates = (
         listed.join(F.broadcast(sizes), "list").withColumn("part", F.pmod("key", parts).cast("int"))
-        .groupBy("list", "part").agg(F.collect_list(F.struct("key", "vector")).alias("candidates"))
+        .groupBy("list", "part").agg(F.array_sort(F.collect_list(F.struct("least", "key", "vector"))).alias("candidates"))
     )
     asking = distinct.where("asks").select("key", "vector").mapInArrow(dealt(True, probes), wide)
     asking = asking.select("key", "vector", F.explode("lists").alias("list"))

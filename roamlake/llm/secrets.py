@@ -133,16 +133,18 @@ def span_text(spans: Column) -> Column:
 
 def masked(text: Column, secrets: Column, mark: str = "[secret]") -> Column:
     """The text with a mark in place of each stretch covered by secrets."""
-    reach = F.transform(
-        secrets, lambda s, i: F.struct(s["start"].alias("start"), F.array_max(F.slice(secrets["end"], 1, i + 1)).alias("end"))
-    )
-    # A secret that begins inside an earlier one only lengthens the stretch.
-    ends = F.concat(F.array(F.lit(0)), reach["end"])
-    cuts = F.concat(reach["start"], F.array(F.length(text)))
-    kept = F.transform(
-        cuts,
-        lambda start, i: F.when(
-            (start >= F.get(ends, i)) | (i == 0), F.substring(text, F.get(ends, i) + 1, start - F.get(ends, i))
-        ),
-    )
-    return F.when(F.size(secrets) > 0, F.array_join(kept, mark)).otherwise(text)
+
+    # A transform of an array of one value names that value, so that it is worked out once.
+    def once(value: Column, use) -> Column:
+        return F.transform(F.array(value), use)[0]
+
+    def kept(reached: Column) -> Column:
+        starts = F.concat(secrets["start"], F.array(F.length(text)))
+        # A secret that begins inside an earlier one only lengthens the stretch.
+        return F.zip_with(
+            starts, F.concat(F.array(F.lit(0)), reached),
+            lambda start, end: F.when(start >= end, F.substring(text, end + 1, start - end)),
+        )
+
+    reached = once(secrets["end"], lambda ends: F.transform(ends, lambda _, i: F.array_max(F.slice(ends, 1, i + 1))))
+    return F.when(F.size(secrets) > 0, F.array_join(once(reached, kept), mark)).otherwise(text)

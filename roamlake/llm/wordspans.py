@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are worked through in slices of about this many bytes; a longer text is one slice.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))

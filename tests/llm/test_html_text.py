@@ -1,5 +1,7 @@
 """Main text of pages that are made up for the test."""
 
+import time
+
 from roamlake.llm.html_text import extract_main_text, main_text
 
 PROSE = "The river was high in the spring and the people of the town went to see it from the bridge."
@@ -46,3 +48,17 @@ def test_tables_keep_their_rows_and_columns(spark):
     assert got.columns == ["page_id", "url", "html", "text"]
     assert sorted(r.text for r in got.collect()) == ["", "a b", "a b"]
     assert extract_main_text(spark.createDataFrame([], kind)).collect() == []
+
+
+def test_time_grows_with_the_page():
+    # Made up for the test: a megabyte of tags that never close, and ends of elements never opened.
+    started = time.monotonic()
+    main_text("<p>Before</p>" + "<a " * 350_000)
+    main_text("<div>" * 100_000 + "</b>" * 100_000)
+    assert time.monotonic() - started < 10
+
+
+def test_unclosed_comments_and_tags_swallow_the_rest():
+    page = "<article><p>The one and the other are of a kind, as it is said of them by all.</p>"
+    for rest in ("<!-- never <b>closed</b> text", "<!-- never closed", "<a href='x' title"):
+        assert main_text(page + rest) == main_text(page)

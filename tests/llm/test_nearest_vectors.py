@@ -53,3 +53,10 @@ def test_few_and_no_rows(spark):
     got = nearest_neighbours(frame(spark, few), F.col("vec_id") == 0).collect()
     assert sorted(map(tuple, got)) == [(0, 1, 2, 2.0), (0, 2, 1, 1.0)]
     assert nearest_neighbours(frame(spark, few).limit(0), F.col("vec_id") == 0).collect() == []
+
+
+def test_equal_scores_of_different_vectors_go_to_the_smallest_ids(spark):
+    # All have the same product with the query, whose other component is zero.
+    rows = [(0, [1.0, 0.0])] + [(i, [0.5, i / 64]) for i in range(60, 0, -1)]
+    got = nearest_neighbours(frame(spark, rows), F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [r.neighbour_id for r in got] == list(range(1, 21))
