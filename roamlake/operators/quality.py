@@ -80,6 +80,28 @@ def event_quality_report(raw: DataFrame) -> DataFrame:
     )
 
 
+def client_defects(kept: DataFrame, clients: DataFrame) -> DataFrame:
+    """Events, devices and defects per client platform and app version.
+
+    ``kept`` holds one row per event and ``clients`` at most one.  Events without
+    a client count under NULL platform and version.  Collapsing repeated events
+    has dealt them by event_id already, so the join only moves the clients.
+    """
+    checks = dict(event_defects())
+    unusable = ("half_position", "nan_position", "out_of_range", "zero_position")
+    defects = {
+        "future_time": checks["future_time"],
+        "missing_timezone": checks["missing_timezone"],
+        "bad_position": F.size(reasons([(name, checks[name]) for name in unusable])) > 0,
+    }
+    marked = kept.select("event_id", *[found.alias(name) for name, found in defects.items()])
+    return marked.join(clients, "event_id", "left").groupBy("platform", "app_version").agg(
+        F.count("*").alias("events"),
+        F.count_distinct("device_id").alias("devices"),
+        *[F.count_if(name).alias(name) for name in defects],
+    )
+
+
 def validate_events(kept: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(good, quarantine) of deduplicated events; quarantine adds ``reason``."""
     checks = [

@@ -147,6 +147,27 @@ def runs(
     return out.drop("_blk", "_rn", "_lag_a", "_lag_t", "_chg", "_cum", "_prev", "_first_chg", "_off")
 
 
+def with_previous(
+    df: DataFrame,
+    columns: list[str],
+    key: str = "user_id",
+    ts: str = "time_utc",
+    tie: str = "event_id",
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+) -> DataFrame:
+    """Add ``previous``, a struct of ``columns`` of the key's preceding row; NULL on its first row."""
+    row = F.struct(*columns)
+    busy = busy_keys(df, key, block_rows)
+    if busy is None:
+        return df.withColumn("previous", F.lag(row).over(Window.partitionBy(key).orderBy(ts, tie)))
+    b = with_blocks(df, key, ts, block_rows, busy)
+    b = b.withColumn("_lag", F.lag(row).over(Window.partitionBy(key, "_blk").orderBy(ts, tie)))
+    ends = b.groupBy(key, "_blk").agg(F.max_by(row, F.struct(ts, tie)).alias("_end"))
+    block_before = F.lag("_end").over(Window.partitionBy(key).orderBy("_blk"))
+    ends = ends.select(key, "_blk", block_before.alias("_end"))
+    return b.join(ends, [key, "_blk"]).withColumn("previous", F.coalesce("_lag", "_end")).drop("_blk", "_lag", "_end")
+
+
 def carry_forward(
     df: DataFrame,
     value: str,

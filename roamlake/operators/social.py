@@ -8,16 +8,18 @@ no join key has more than a set number of pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roamlake.functions.geo import is_located
+from roamlake.functions.geo import haversine_km, is_located
 from roamlake.functions.keys import canonical_pair
-from roamlake.operators.sequence import MAX_BROADCAST_KEYS, broadcast_if_few
+from roamlake.operators.sequence import DEFAULT_BLOCK_ROWS, MAX_BROADCAST_KEYS, broadcast_if_few, carry_forward
 
 # Members of a channel that meet under one key of the self-join; its pairs are at most the square.
 BUCKET_MEMBERS = 1_000
 
+_PLACE = "struct<latitude:double,longitude:double,city:string>"
+
 
 def channel_members(events: DataFrame, min_events: int = 1) -> DataFrame:
     """(channel_id, user_id, subscriptions, first_at, last_at) with at least
@@ -123,6 +125,77 @@ def pairs_sharing_channel(pairs: DataFrame, members: DataFrame) -> DataFrame:
     return hit.select("user_left", "user_right").distinct()
 
 
+def count_shared(pairs: DataFrame, links: DataFrame, name: str) -> DataFrame:
+    """``pairs`` (user_left, user_right) with column ``name``: how many things both are linked to.
+
+    ``links`` holds distinct (user_id, linked) rows.  Of each pair only the links
+    of the user who has fewer are listed and looked up among the other's, so a
+    user linked to nearly everything costs little.  Both tables are read several
+    times and should be written.
+    """
+    degrees = links.groupBy("user_id").agg(F.count("*").alias("n"))
+    sized = pairs.select("user_left", "user_right")
+    for side in ("left", "right"):
+        sized = sized.join(degrees.withColumnsRenamed({"user_id": f"user_{side}", "n": f"n_{side}"}), f"user_{side}")
+    left_first = F.col("n_left") <= F.col("n_right")
+    listed = sized.select(
+        "user_left", "user_right",
+        F.when(left_first, F.col("user_left")).otherwise(F.col("user_right")).alias("user_id"),
+        F.when(left_first, F.col("user_right")).otherwise(F.col("user_left")).alias("other"),
+    ).join(links, "user_id")
+    both = listed.join(links.withColumnRenamed("user_id", "other"), ["other", "linked"], "left_semi")
+    counts = both.groupBy("user_left", "user_right").agg(F.count("*").alias(name))
+    return pairs.join(counts, ["user_left", "user_right"], "left").withColumn(name, F.coalesce(name, F.lit(0)))
+
+
+def town_affinity(members: DataFrame, placed: DataFrame) -> DataFrame:
+    """Per channel and town: located members, their share of the channel, the town's share of
+    all located users, and the first share over the second.
+
+    ``placed`` (user_id, city) is read twice and should be a written table.  The
+    sums run over one row per town, or per channel and town.
+    """
+    everywhere = placed.groupBy("city").agg(F.count("*").alias("_users"))
+    towns = everywhere.select("city", (F.col("_users") / F.sum("_users").over(Window.partitionBy())).alias("town_share"))
+    per_town = members.join(placed, "user_id").groupBy("channel_id", "city").agg(F.count("*").alias("members"))
+    share = F.col("members") / F.sum("members").over(Window.partitionBy("channel_id"))
+    out = per_town.withColumn("channel_share", share).join(towns, "city")
+    return out.select(
+        "channel_id", "city", "members", "channel_share", "town_share",
+        (F.col("channel_share") / F.col("town_share")).alias("affinity"),
+    )
+
+
+def message_flows(events: DataFrame, radius_km: float = 1.0, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Messages between towns, by where sender and recipient were at that moment.
+
+    ``events`` hold one row per event with a position and its town ``city``.  The
+    recipient was where their own latest event up to the message's instant says.
+    To find it, each message is filed under its recipient, behind the recipient's
+    own events of that instant, and takes the last position before it.
+    """
+    place = F.struct("latitude", "longitude", "city")
+    own = events.select(
+        F.col("user_id").alias("whose"), "time_utc", F.struct(F.lit(False).alias("message"), "event_id").alias("turn"),
+        place.alias("place"), F.lit(None).cast("long").alias("sender"), F.lit(None).cast(_PLACE).alias("sent_from"),
+    )
+    sent = (F.col("event_type") == "message") & (F.col("recipient_id") != F.col("user_id"))
+    messages = events.filter(sent).select(
+        F.col("recipient_id").alias("whose"), "time_utc", F.struct(F.lit(True).alias("message"), "event_id").alias("turn"),
+        F.lit(None).cast(_PLACE).alias("place"), F.col("user_id").alias("sender"), place.alias("sent_from"),
+    )
+    filed = carry_forward(own.unionByName(messages), "place", "whose", "time_utc", "turn", block_rows)
+    here, there = "sent_from", "place_before"
+    apart = haversine_km(f"{here}.latitude", f"{here}.longitude", f"{there}.latitude", f"{there}.longitude")
+    return filed.filter("turn.message").groupBy(
+        F.col(f"{here}.city").alias("from_city"), F.col(f"{there}.city").alias("to_city")
+    ).agg(
+        F.count("*").alias("messages"),
+        F.count_distinct("sender").alias("senders"),
+        F.count_if(apart <= radius_km).alias("nearby_messages"),
+    )
+
+
 def exclude_contacts(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     """Pairs with no message between the two users in either direction."""
     return pairs.join(edges.select("user_left", "user_right"), ["user_left", "user_right"], "left_anti")

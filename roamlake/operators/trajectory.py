@@ -13,13 +13,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roamlake.functions.geo import is_located
-from roamlake.functions.timefn import MICROS_PER_DAY, days_between, micros_between, month_start
-from roamlake.operators.sequence import DEFAULT_BLOCK_ROWS, MAX_BROADCAST_KEYS, broadcast_if_few, busy_keys, runs
+from roamlake.functions.geo import haversine_km, is_located
+from roamlake.functions.timefn import MICROS_PER_DAY, MICROS_PER_HOUR, days_between, micros_between, month_start
+from roamlake.operators.sequence import (
+    DEFAULT_BLOCK_ROWS,
+    MAX_BROADCAST_KEYS,
+    broadcast_if_few,
+    busy_keys,
+    runs,
+    with_previous,
+)
 from roamlake.operators.spatial import TownIndex
 
 # A stay of at least this many days makes a home town (inclusive).
 HOME_MIN_DAYS = 27
+# Faster than an airliner: no real travel between towns.
+MAX_TRAVEL_KMH = 1000.0
 
 _POSITION_COLUMNS = ("user_id", "event_id", "time_utc", "latitude", "longitude", "timezone")
 
@@ -59,6 +68,23 @@ def city_moves(trk: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFram
     ).withColumnRenamed("prev_city", "previous_city")
 
 
+def implausible_moves(trk: DataFrame, max_speed: float = MAX_TRAVEL_KMH, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Moves between towns faster than ``max_speed`` km/h: event_id, user_id, from_city,
+    to_city, distance_km between the two events' own positions, and hours between them.
+
+    Two places at one instant are a move of endless speed, unless they coincide.
+    """
+    moves = with_previous(trk, ["city", "latitude", "longitude", "time_utc"], block_rows=block_rows)
+    return moves.filter(F.col("previous.city") != F.col("city")).select(
+        "event_id",
+        "user_id",
+        F.col("previous.city").alias("from_city"),
+        F.col("city").alias("to_city"),
+        haversine_km("previous.latitude", "previous.longitude", "latitude", "longitude").alias("distance_km"),
+        (micros_between("previous.time_utc", "time_utc") / F.lit(float(MICROS_PER_HOUR))).alias("hours"),
+    ).filter(F.col("distance_km") > F.lit(max_speed) * F.col("hours"))
+
+
 def city_stays(trk: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, with_zone: bool = False) -> DataFrame:
     """One row per stay: user_id, stay_no, city, arrived_at, ended_at, days,
     is_open, events, and ``length_us`` (exact length in microseconds); with

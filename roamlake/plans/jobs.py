@@ -1,7 +1,8 @@
 """Jobs over a lake folder: each takes (spark, lake_dir) and returns a DataFrame.
 
 ``lake_dir`` holds the raw tables as ``geo_events.parquet``,
-``event_delta.parquet``, ``geo_cities.parquet`` and ``city_changes.parquet``.
+``event_delta.parquet``, ``event_clients.parquet``, ``geo_cities.parquet`` and
+``city_changes.parquet``.
 Every job reads whole tables; filters and column choices reach the Parquet
 scan through Catalyst.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from roamlake.functions.geo import haversine_km, is_located
 from roamlake.functions.keys import surrogate_key
 from roamlake.functions.timefn import local_time
-from roamlake.operators import presence, quality, social, trajectory, zones
+from roamlake.operators import presence, quality, retention, social, trajectory, zones
 from roamlake.operators.spatial import (
     TownIndex,
     box_matches,
@@ -34,6 +35,7 @@ from roamlake.sources.sinks import current_version, publish, read_published
 from roamlake.sources.tables import (
     read_cities,
     read_city_changes,
+    read_clients,
     read_delta,
     read_events,
     table_path,
@@ -177,6 +179,11 @@ def city_stays(spark: SparkSession, lake_dir: str) -> DataFrame:
     return _stays(spark, lake_dir).drop("length_us")
 
 
+def implausible_moves(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Town changes too fast to be real travel: wrong or spoofed positions."""
+    return trajectory.implausible_moves(_track(spark, lake_dir))
+
+
 def home_city(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Each user's home town: latest stay of at least 27 days, open stay included."""
     return trajectory.home_city(_stays(spark, lake_dir))
@@ -389,6 +396,14 @@ def monthly_registrations_by_city(spark: SparkSession, lake_dir: str) -> DataFra
     )
 
 
+def registration_cohort_retention(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Share of new users still active in each later month, per month and town of registration."""
+    cols = ["event_id", "user_id", "time_utc", "latitude", "longitude", "registration_id"]
+    ev = cut_lineage(events_of(spark, lake_dir).select(*cols), "events")
+    registered = retention.registrations(ev, towns_of(spark, lake_dir))
+    return retention.cohort_retention(registered, retention.active_months(ev))
+
+
 def zone_local_hour_activity(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Located events and users per town and local hour of day."""
     trk = _track(spark, lake_dir)
@@ -506,6 +521,26 @@ def channel_geo_reach(spark: SparkSession, lake_dir: str) -> DataFrame:
     )
 
 
+def channel_town_affinity(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per channel and town, the channel's share of members there against the town's share of users."""
+    ev = events_of(spark, lake_dir)
+    placed = towns_of(spark, lake_dir).nearest(social.last_position(ev)).select("user_id", "city")
+    return social.town_affinity(social.channel_members(ev), cut_lineage(placed, "positions"))
+
+
+def town_message_flows(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """From which town to which town people write, and how often to somebody within 1 km."""
+    cols = ["event_id", "user_id", "event_type", "time_utc", "latitude", "longitude", "recipient_id"]
+    on_earth = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+    ev = towns_of(spark, lake_dir).nearest(events_of(spark, lake_dir).select(*cols).filter(on_earth))
+    return social.message_flows(cut_lineage(ev.select(*cols, "city"), "events"))
+
+
+def friend_suggestion_list(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Each user's ten best friend suggestions, for the app; published, replacing the last list."""
+    return _published(marts.friend_suggestions(_social_events(spark, lake_dir)), lake_dir, "friend_suggestions")
+
+
 def recommendation_outcomes(spark: SparkSession, lake_dir: str, as_of: str = "2024-07-01 00:00:00") -> DataFrame:
     """For every pair recommended at ``as_of`` (UTC), whether and when the two first messaged.
 
@@ -563,6 +598,12 @@ def event_quality_report(spark: SparkSession, lake_dir: str) -> DataFrame:
     return _published(quality.event_quality_report(_raw(spark, lake_dir)), lake_dir, "raw/events_quality")
 
 
+def client_defect_report(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Defects of the feed per client platform and app version, to trace them to a release."""
+    clients = read_clients(spark, table_path(lake_dir, "event_clients"))
+    return quality.client_defects(earliest_per_event(_raw(spark, lake_dir)), clients)
+
+
 def late_arrival_report(spark: SparkSession, lake_dir: str) -> DataFrame:
     """How late events land after they happen."""
     return quality.late_arrival_report(earliest_per_event(_raw(spark, lake_dir)))

@@ -7,9 +7,10 @@ written once to the shared folder while the mart is built.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roamlake.functions.geo import haversine_km
 from roamlake.functions.timefn import local_time, processing_stamp
 from roamlake.operators import social, trajectory, zones
 from roamlake.operators.sequence import DEFAULT_BLOCK_ROWS
@@ -18,6 +19,8 @@ from roamlake.session import cut_lineage
 
 # Friend recommendations join users whose last positions are this close (km, inclusive).
 FRIEND_RADIUS_KM = 1.0
+# Suggestions that the app shows to a user.
+SUGGESTIONS = 10
 
 
 def user_profile_from_track(
@@ -128,12 +131,41 @@ def friend_recommendation(
     )
 
 
+def friend_suggestions(events: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
+    """Each user's ``k`` best recommendations: by common contacts, common channels, then distance.
+
+    ``events`` feed several branches and should be a written table.
+    """
+    found, pos = recommendation_candidates(events)
+    pairs = cut_lineage(found, "pairs")
+    edges = social.contact_edges(events)
+    ends = F.array(F.struct(F.col("user_left").alias("user_id"), F.col("user_right").alias("linked")),
+                   F.struct(F.col("user_right").alias("user_id"), F.col("user_left").alias("linked")))
+    contacts = cut_lineage(edges.select(F.inline(ends)), "contacts")
+    channels = social.channel_members(events).select("user_id", F.col("channel_id").alias("linked"))
+    ranked = social.count_shared(pairs, contacts, "shared_contacts")
+    ranked = social.count_shared(ranked, cut_lineage(channels, "channels"), "shared_channels")
+    for side in ("left", "right"):
+        place = F.struct("latitude", "longitude").alias(side)
+        ranked = ranked.join(pos.select(F.col("user_id").alias(f"user_{side}"), place), f"user_{side}")
+    apart = haversine_km("left.latitude", "left.longitude", "right.latitude", "right.longitude")
+    both_ways = F.inline(F.transform(ends, lambda e: F.struct(e["user_id"].alias("user_id"), e["linked"].alias("suggested_id"))))
+    facts = ["shared_contacts", "shared_channels", "distance_km"]
+    ranked = ranked.withColumn("distance_km", apart).select(both_ways, *facts)
+    best = Window.partitionBy("user_id").orderBy(
+        F.desc("shared_contacts"), F.desc("shared_channels"), "distance_km", "suggested_id"
+    )
+    ranked = ranked.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+    return ranked.select("user_id", "rank", "suggested_id", *facts)
+
+
 __all__ = [
     "user_profile",
     "user_profile_from_track",
     "zone_events",
     "zoned_events",
     "friend_recommendation",
+    "friend_suggestions",
     "recommendation_candidates",
     "position_zones",
 ]

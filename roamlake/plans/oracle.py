@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what the jobs compute.
 
 Each constant is a plain, naive statement of one job's result over views named
-after the lake's tables (geo_events, event_delta, geo_cities, city_changes):
+after the lake's tables (geo_events, event_delta, event_clients, geo_cities, city_changes):
 nearest towns by measuring every town, pairs by comparing all pairs, runs by
 window functions over whole users.  The tests run both and compare, so the
 Spark plans (grid index, cube join, blocked sequences) are checked against
@@ -628,6 +628,90 @@ g AS (
 )
 SELECT month, city, events::BIGINT AS events, round(events / sum(events) OVER (PARTITION BY month), 9) AS share FROM g"""
 
+FAST_TOWN_MOVES = f"""WITH {_EV}, {_NEAREST},
+t AS (SELECT e.event_id, e.user_id, e.time_utc, e.latitude, e.longitude, n.city FROM ev e JOIN near n USING (event_id)),
+p AS (
+  SELECT *, lag(city) OVER w AS from_city, lag(latitude) OVER w AS plat, lag(longitude) OVER w AS plon,
+         lag(time_utc) OVER w AS ptime
+  FROM t WINDOW w AS (PARTITION BY user_id ORDER BY time_utc, event_id)
+),
+m AS (
+  SELECT event_id, user_id, from_city, city AS to_city, {_hav('plat', 'plon', 'latitude', 'longitude')} AS distance_km,
+         (epoch_us(time_utc) - epoch_us(ptime)) / 3600000000.0 AS hours
+  FROM p WHERE from_city <> city
+)
+SELECT * FROM m WHERE distance_km > 1000 * hours"""
+
+RETENTION_BY_COHORT = f"""WITH {_EV}, {_FILL_CTE},
+reg AS (
+  SELECT user_id, arg_min(event_id, (time_utc, event_id)) AS event_id
+  FROM ev WHERE registration_id IS NOT NULL GROUP BY user_id
+),
+c AS (
+  SELECT r.user_id, CAST(date_trunc('month', f.time_utc) AS DATE) AS cohort_month, f.zone_id AS city
+  FROM reg r JOIN fz f USING (event_id)
+),
+sizes AS (SELECT cohort_month, city, count(*) AS cohort_users FROM c GROUP BY ALL),
+active AS (SELECT DISTINCT user_id, CAST(date_trunc('month', time_utc) AS DATE) AS month FROM ev),
+later AS (
+  SELECT c.cohort_month, c.city, date_diff('month', c.cohort_month, a.month)::INTEGER AS months_since, count(*) AS active_users
+  FROM c JOIN active a USING (user_id) WHERE a.month >= c.cohort_month GROUP BY ALL
+)
+SELECT l.cohort_month, l.city, l.months_since, s.cohort_users, l.active_users, l.active_users / s.cohort_users AS retention
+FROM later l JOIN sizes s ON s.cohort_month = l.cohort_month AND s.city IS NOT DISTINCT FROM l.city"""
+
+DEFECTS_BY_CLIENT = """WITH first AS (
+  SELECT * FROM geo_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1
+)
+SELECT platform, app_version, count(*) AS events, count(DISTINCT device_id) AS devices,
+  count(*) FILTER (WHERE time_utc > ingested_at) AS future_time,
+  count(*) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
+                   AND timezone IS NULL) AS missing_timezone,
+  count(*) FILTER (WHERE (latitude IS NULL) <> (longitude IS NULL) OR isnan(latitude) OR isnan(longitude)
+                   OR abs(latitude) > 90 OR abs(longitude) > 180 OR (latitude = 0 AND longitude = 0)) AS bad_position
+FROM first LEFT JOIN event_clients USING (event_id) GROUP BY ALL"""
+
+CHANNEL_TOWN_SHARES = f"""WITH {_EV}, {_MEMBERS}, {_POS}, {_POS_TOWN},
+town AS (SELECT city, count(*) / sum(count(*)) OVER () AS town_share FROM pnear GROUP BY city),
+m AS (SELECT channel_id, city, count(*) AS members FROM mem JOIN pnear USING (user_id) GROUP BY ALL),
+s AS (SELECT *, members / sum(members) OVER (PARTITION BY channel_id) AS channel_share FROM m)
+SELECT channel_id, city, members, channel_share, town_share, channel_share / town_share AS affinity FROM s JOIN town USING (city)"""
+
+_POSITIONED = f"""near AS (
+  SELECT e.*, c.city, {_hav('e.latitude', 'e.longitude', 'c.latitude', 'c.longitude')} AS d
+  FROM ev e, geo_cities c WHERE abs(e.latitude) <= 90 AND abs(e.longitude) <= 180 AND NOT isnan(e.latitude + e.longitude)
+  QUALIFY row_number() OVER (PARTITION BY e.event_id ORDER BY d, c.city) = 1
+)"""
+
+TOWN_TO_TOWN_MESSAGES = f"""WITH {_EV}, {_POSITIONED},
+m AS (
+  SELECT s.event_id, any_value(s.user_id) AS sender, any_value(s.city) AS from_city,
+         any_value(s.latitude) AS lat, any_value(s.longitude) AS lon,
+         arg_max(r.event_id, (r.time_utc, r.event_id)) AS met
+  FROM near s LEFT JOIN near r ON r.user_id = s.recipient_id AND r.time_utc <= s.time_utc
+  WHERE s.event_type = 'message' AND s.recipient_id <> s.user_id GROUP BY s.event_id
+)
+SELECT m.from_city, r.city AS to_city, count(*) AS messages, count(DISTINCT sender) AS senders,
+  count(*) FILTER (WHERE {_hav('m.lat', 'm.lon', 'r.latitude', 'r.longitude')} <= 1.0) AS nearby_messages
+FROM m LEFT JOIN near r ON r.event_id = m.met GROUP BY ALL"""
+
+TEN_BEST_SUGGESTIONS = (
+    "WITH " + _EV + ", " + _MEMBERS + ", " + _PAIRS + ", " + _POS + ", " + _NEARBY + ", " + _RECS + """,
+c AS (SELECT user_left AS a, user_right AS b FROM contacts UNION ALL SELECT user_right, user_left FROM contacts),
+facts AS (
+  SELECT r.user_left, r.user_right, n.distance_km, p.shared_channels,
+    (SELECT count(*) FROM c x JOIN c y ON x.b = y.b WHERE x.a = r.user_left AND y.a = r.user_right) AS shared_contacts
+  FROM recs r JOIN nearby n USING (user_left, user_right) JOIN pairs p USING (user_left, user_right)
+),
+sides AS (
+  SELECT user_left AS user_id, user_right AS suggested_id, * EXCLUDE (user_left, user_right) FROM facts
+  UNION ALL SELECT user_right, user_left, * EXCLUDE (user_left, user_right) FROM facts
+)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY shared_contacts DESC, shared_channels DESC, distance_km,
+  suggested_id)::INTEGER AS rank, suggested_id, shared_contacts, shared_channels, distance_km
+FROM sides QUALIFY rank <= 10"""
+)
+
 ORACLE_SQL = {
     "event_city_assignment": EVENT_NEAREST_TOWN,
     "city_box_matches": EVENT_BOX_MATCHES,
@@ -682,4 +766,10 @@ ORACLE_SQL = {
     "monthly_registrations_by_city": MONTHLY_REGISTRATIONS,
     "zone_local_hour_activity": TOWN_LOCAL_HOURS,
     "city_activity_share": TOWN_MONTHLY_SHARE,
+    "implausible_moves": FAST_TOWN_MOVES,
+    "registration_cohort_retention": RETENTION_BY_COHORT,
+    "client_defect_report": DEFECTS_BY_CLIENT,
+    "channel_town_affinity": CHANNEL_TOWN_SHARES,
+    "town_message_flows": TOWN_TO_TOWN_MESSAGES,
+    "friend_suggestion_list": TEN_BEST_SUGGESTIONS,
 }

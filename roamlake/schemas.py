@@ -67,5 +67,14 @@ CITY_CHANGE_SCHEMA = T.StructType(
     ]
 )
 
+CLIENT_SCHEMA = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("device_id", T.LongType()),
+        T.StructField("platform", T.StringType()),
+        T.StructField("app_version", T.StringType()),
+    ]
+)
+
 # The four kinds of event the feed carries.
 EVENT_TYPES = ("message", "reaction", "subscription", "registration")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamlake.schemas import CITY_CHANGE_SCHEMA, CITY_SCHEMA, DELTA_SCHEMA, EVENT_SCHEMA
+from roamlake.schemas import CITY_CHANGE_SCHEMA, CITY_SCHEMA, CLIENT_SCHEMA, DELTA_SCHEMA, EVENT_SCHEMA
 
 
 def table_path(root: str, name: str) -> str:
@@ -40,3 +40,8 @@ def read_cities(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
 def read_city_changes(spark: SparkSession, path: str) -> DataFrame:
     """The change feed of the town dimension."""
     return _read(spark, path, CITY_CHANGE_SCHEMA)
+
+
+def read_clients(spark: SparkSession, path: str) -> DataFrame:
+    """The device, platform and app version behind each event."""
+    return _read(spark, path, CLIENT_SCHEMA)

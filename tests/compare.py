@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-LAKE_TABLES = ("geo_events", "event_delta", "geo_cities", "city_changes")
+LAKE_TABLES = ("geo_events", "event_delta", "event_clients", "geo_cities", "city_changes")
 
 
 def duck(lake_dir: str):

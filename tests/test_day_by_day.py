@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roamlake.operators import social, trajectory
 from roamlake.operators.changes import table_changes
 from roamlake.plans import jobs
-from roamlake.schemas import CITY_CHANGE_SCHEMA, CITY_SCHEMA, DELTA_SCHEMA, EVENT_SCHEMA
+from roamlake.schemas import CITY_CHANGE_SCHEMA, CITY_SCHEMA, CLIENT_SCHEMA, DELTA_SCHEMA, EVENT_SCHEMA
 from roamlake.sources.sinks import read_published
 from tests.conftest import data_dir
 
@@ -30,7 +30,8 @@ def _event(event_id, user_id, at, latitude=None, **more):
 
 def _lake(spark, **tables):
     folder = tempfile.mkdtemp(prefix="run-")
-    schemas = {"geo_events": EVENT_SCHEMA, "geo_cities": CITY_SCHEMA, "event_delta": DELTA_SCHEMA, "city_changes": CITY_CHANGE_SCHEMA}
+    schemas = {"geo_events": EVENT_SCHEMA, "geo_cities": CITY_SCHEMA, "event_delta": DELTA_SCHEMA, "city_changes": CITY_CHANGE_SCHEMA,
+               "event_clients": CLIENT_SCHEMA}
     for name, rows in ({"geo_cities": TOWNS} | tables).items():
         values = [tuple(row.get(f.name) for f in schemas[name].fields) for row in rows]
         spark.createDataFrame(values, schemas[name]).write.parquet(os.path.join(folder, f"{name}.parquet"))
@@ -149,3 +150,98 @@ def test_town_change_impact(spark):
 def test_towns_so_far_of_busy_users(spark, block_rows):
     trk = jobs._track(spark, data_dir("sf0.001"))
     assert _rows(trajectory.cities_so_far(trk, block_rows)) == _rows(trajectory.cities_so_far(trk))
+
+
+def test_implausible_moves(spark):
+    lake = _lake(spark, geo_events=[
+        # Ten degrees of latitude are about 1,112 km: too far for an hour, not for two.
+        _event(1, 1, "2024-01-01 00:00", 0.0), _event(2, 1, "2024-01-01 01:00", 10.0), _event(3, 1, "2024-01-01 03:00", 20.0),
+        # Two towns at one instant, then the same town again.
+        _event(4, 1, "2024-01-01 03:00", 10.0), _event(5, 1, "2024-01-01 03:00", 9.0),
+        _event(6, 2, "2024-01-01 00:00", 0.0), _event(7, 2, "2024-01-01 00:30"),
+    ])
+    found = _rows(jobs.implausible_moves(spark, lake))
+    assert [(*row[:4], round(row[4]), row[5]) for row in found] == [
+        (2, 1, "Ash", "Birch", 1112, 1.0), (4, 1, "Cedar", "Birch", 1112, 0.0),
+    ]
+
+
+def test_moves_of_busy_users_cross_time_blocks(spark):
+    trk = jobs._track(spark, data_dir("sf0.001"))
+    whole = trajectory.implausible_moves(trk)
+    assert _rows(trajectory.implausible_moves(trk, block_rows=20)) == _rows(whole) != []
+
+
+def test_registration_cohort_retention(spark):
+    lake = _lake(spark, geo_events=[
+        # Placed by the last position before the registration, in Birch; back after a year.
+        _event(1, 1, "2023-12-31", 0.0), _event(2, 1, "2024-01-01", 10.0),
+        _event(3, 1, "2024-01-31", registration_id=1), _event(4, 1, "2024-02-01", 0.0, registration_id=2),
+        _event(5, 1, "2025-01-01"),
+        # Placed by a later position in the same town; never seen again after February.
+        _event(6, 2, "2024-01-05", registration_id=3), _event(7, 2, "2024-02-05", 10.0), _event(8, 2, "2024-02-06"),
+        # Without any position, and without a registration.
+        _event(9, 3, "2024-01-05", registration_id=4), _event(10, 4, "2024-01-05", 10.0),
+    ])
+    january = dt.date(2024, 1, 1)
+    assert _rows(jobs.registration_cohort_retention(spark, lake)) == [
+        (january, "Birch", 0, 2, 2, 1.0), (january, "Birch", 1, 2, 2, 1.0), (january, "Birch", 12, 2, 1, 0.5),
+        (january, None, 0, 1, 1, 1.0),
+    ]
+
+
+def test_client_defect_report(spark):
+    day = dt.datetime(2024, 1, 1)
+    lake = _lake(spark, geo_events=[
+        # Landed twice: the first landing counts, when its clock was ahead.
+        _event(1, 1, "2024-01-02", 0.0, ingested_at=day), _event(1, 1, "2024-01-02", 0.0, ingested_at=dt.datetime(2024, 1, 3)),
+        _event(2, 1, "2024-01-01", 10.0, longitude=None), _event(3, 1, "2024-01-01", float("nan"), timezone="UTC"),
+        _event(4, 2, "2024-01-01", 0.0, timezone="UTC"), _event(5, 2, "2024-01-01", 91.0, timezone="UTC"), _event(6, 2, "2024-01-01"),
+    ], event_clients=[
+        dict(event_id=1, device_id=1, platform="ios", app_version="1.0"), dict(event_id=2, device_id=1, platform="ios", app_version="1.0"),
+        dict(event_id=3, device_id=2, platform="ios", app_version="1.0"), dict(event_id=4, device_id=3, platform="ios"),
+        dict(event_id=99, device_id=4, platform="web", app_version="1.0"),
+    ])
+    assert _rows(jobs.client_defect_report(spark, lake)) == [
+        ("ios", "1.0", 3, 2, 1, 1, 3), ("ios", None, 1, 1, 0, 0, 1), (None, None, 2, 0, 0, 0, 1),
+    ]
+
+
+def test_channel_town_affinity(spark):
+    joined = dict(event_type="subscription", subscription_id=1)
+    lake = _lake(spark, geo_events=[
+        _event(1, 1, "2024-01-01", 0.0), _event(2, 2, "2024-01-01", 0.0), _event(3, 3, "2024-01-01", 10.0), _event(4, 4, "2024-01-01", 10.0),
+        _event(5, 1, "2024-01-02", channel_id=7, **joined), _event(6, 1, "2024-01-03", channel_id=7, **joined),
+        _event(7, 5, "2024-01-02", channel_id=7, **joined), _event(8, 5, "2024-01-02", channel_id=8, **joined),
+        _event(9, 2, "2024-01-02", channel_id=9, **joined), _event(10, 3, "2024-01-02", channel_id=9, **joined),
+    ])
+    assert _rows(jobs.channel_town_affinity(spark, lake)) == [
+        (7, "Ash", 1, 1.0, 0.5, 2.0), (9, "Ash", 1, 0.5, 0.5, 1.0), (9, "Birch", 1, 0.5, 0.5, 1.0),
+    ]
+
+
+def test_town_message_flows(spark):
+    lake = _lake(spark, geo_events=[
+        _event(1, 1, "2024-01-01 00:00", 0.0, recipient_id=2), _event(2, 2, "2024-01-01 01:00", 0.005),
+        # At one instant the recipient's own event counts, whatever its id, and of two the larger one.
+        _event(3, 1, "2024-01-01 01:00", 0.0, recipient_id=2), _event(4, 2, "2024-01-01 02:00", 0.0), _event(6, 2, "2024-01-01 02:00", 10.0),
+        _event(5, 1, "2024-01-01 02:00", 0.0, recipient_id=2),
+        # To oneself, to nobody, and from nowhere.
+        _event(7, 1, "2024-01-02", 0.0, recipient_id=1), _event(8, 1, "2024-01-02", 0.0), _event(9, 1, "2024-01-02", recipient_id=2),
+    ])
+    assert _rows(jobs.town_message_flows(spark, lake)) == [
+        ("Ash", "Ash", 1, 1, 1), ("Ash", "Birch", 1, 1, 0), ("Ash", None, 1, 1, 0),
+    ]
+
+
+def test_friend_suggestion_list(spark):
+    joined = dict(event_type="subscription", subscription_id=1)
+    members = [_event(100 * c + u, u, "2024-01-01", channel_id=c, **joined) for c, u in [(7, u) for u in range(1, 14)] + [(8, 1), (8, 13)]]
+    # All 13 are close together; 1 and 12 know the same person, who has no events.
+    places = [_event(u, u, "2024-01-02", u / 10_000, recipient_id=99 if u in (1, 12) else None) for u in range(1, 14)]
+    lake = _lake(spark, geo_events=members + places)
+    for _ in range(2):
+        found = [row[:5] for row in _rows(jobs.friend_suggestion_list(spark, lake).filter("user_id = 1").orderBy("rank"))]
+        assert sorted(found, key=lambda row: row[1]) == [
+            (1, 1, 12, 1, 1), (1, 2, 13, 0, 2), *[(1, rank, rank - 1, 0, 1) for rank in range(3, 11)],
+        ]

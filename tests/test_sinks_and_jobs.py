@@ -56,7 +56,8 @@ def test_delta_merge_is_idempotent(spark):
 
 
 @pytest.mark.parametrize("name", ["user_profile_mart", "zone_events_mart", "friend_recommendation_mart",
-                                  "event_quality_report", "city_stays", "event_delta_audit"])
+                                  "event_quality_report", "city_stays", "event_delta_audit", "implausible_moves",
+                                  "registration_cohort_retention", "client_defect_report", "town_message_flows"])
 def test_odd_tables_match_reference_sql(spark, name):
     lake = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     diff = compare(getattr(jobs, name)(spark, lake), duck(lake), ORACLE_SQL[name])
