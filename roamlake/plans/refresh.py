@@ -110,14 +110,13 @@ def affected_users(events: DataFrame, delta: DataFrame) -> DataFrame:
 def refresh_profile(before: DataFrame, raw: DataFrame, delta: DataFrame, towns: TownIndex) -> DataFrame:
     """The profile over the merged events, rebuilding only affected users.
 
-    Unaffected users keep their rows from ``before``; affected users are
-    recomputed from their merged events (an equi-join with the affected set,
-    which AQE broadcasts when it is small).  Users whose located events were
-    all deleted drop out.
+    Unaffected users keep their rows from ``before``.  The owners of the delta's
+    event ids are affected too, so the rows of affected users are all that the
+    delta can change: only they are merged, not the whole history.  All
+    deliveries of an event before the delta must name one user.  Users whose
+    located events were all deleted drop out.
     """
-    users = affected_users(raw, delta)
-    merged = merge_event_delta(raw, delta).select(*EVENT_COLUMNS)
-    mine = merged.join(users, "user_id", "left_semi")
-    fresh = marts.user_profile(mine, towns)
+    users = cut_lineage(affected_users(raw, delta), "users")
+    mine = merge_event_delta(raw.join(users, "user_id", "left_semi"), delta)
     kept = before.join(users, "user_id", "left_anti")
-    return kept.unionByName(fresh)
+    return kept.unionByName(marts.user_profile(mine, towns))
