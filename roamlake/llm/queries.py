@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import zlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from roamlake.llm import (
     token_counts, tokenizer_alignment, toxicity, vector_codes,
 )
 from roamlake.llm.labels import labelled_sample
+from roamlake.session import shared_dir
 
 #: Documents that score at least this much count as having the label.
 LEAST_SCORE = 0.3
@@ -49,9 +51,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the secrets in its text: counts of the three base kinds, a digest
-    of their places, and the places of all kinds."""
+    of their places, and the places of all kinds.
+
+    The ledger of scanned texts is kept in the shared folder, one for each folder of tables, so
+    that the next run reads new texts only."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    found = secrets.findings_by_path(docs, secrets.scan_new_blobs(docs))
+    ledger = f"{shared_dir(spark)}/secret_ledgers/{zlib.crc32(folder.encode()):08x}"
+    found = secrets.findings_by_path(docs, secrets.update_ledger(docs, ledger))
     base = F.filter("secrets", lambda s: s["rank"] < len(secrets.BASE_RULES))
     kinds = F.transform("secrets", lambda s: s["kind"])
     counts = [

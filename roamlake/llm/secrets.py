@@ -112,11 +112,31 @@ def scan_new_blobs(
     )
 
 
-def findings_by_path(versions: DataFrame, ledger: DataFrame, text_col: str = "text") -> DataFrame:
+def update_ledger(
+    versions: DataFrame, path: str, text_col: str = "text", rules: tuple[Rule, ...] = RULES
+) -> DataFrame:
+    """The ledger stored at `path`, after scanning the blobs of `versions` and rules that it lacked.
+
+    A folder without a ledger gets one.  What was scanned before, in this run or another, is not
+    read again.  Two runs that scan a blob at the same time do no harm.
+    """
+    spark = versions.sparkSession
+    spark.createDataFrame([], LEDGER).write.mode("ignore").parquet(path)
+    known = spark.read.schema(LEDGER).parquet(path)
+    scan_new_blobs(versions, known, text_col, rules).write.mode("append").parquet(path)
+    return spark.read.schema(LEDGER).parquet(path)
+
+
+def findings_by_path(
+    versions: DataFrame, ledger: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES
+) -> DataFrame:
     """`versions` with `secrets` (array of start, rank, kind, end), in order of start and rule,
-    in place of any column of that name.  Every row is kept, repeated rows and nulls too."""
-    found = ledger.where("size(spans) > 0").groupBy("blob").agg(
-        F.array_sort(F.flatten(F.collect_list("spans"))).alias("secrets")
+    in place of any column of that name.  Every row is kept, repeated rows and nulls too.
+    What other rules, or other versions of these, once found is left out."""
+    current = F.array_intersect("rules", F.array(*[F.lit(rule.name) for rule in rules]))
+    valid = F.filter("spans", lambda s: F.exists(current, lambda name: F.substring_index(name, "@", 1) == s["kind"]))
+    found = ledger.where("size(spans) > 0").select("blob", valid.alias("spans")).groupBy("blob").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("secrets")
     ).withColumnRenamed("blob", "__blob")
     none = F.array().cast(found.schema["secrets"].dataType)
     versions = versions.drop("secrets")
