@@ -58,6 +58,24 @@ def test_salted_member_pairs_equal_naive(spark):
     assert salted.exceptAll(naive).count() == 0 and naive.exceptAll(salted).count() == 0
 
 
+def test_pairs_are_merged_and_compared_with_contacts_where_they_meet(spark):
+    members = spark.createDataFrame(
+        [(c, u, u % 3 > 0) for c in range(3) for u in range(c * 5, c * 5 + 30)], "channel_id long, user_id long, located boolean"
+    )
+    contacts = spark.createDataFrame([(u, u + 7) for u in range(0, 60, 2)], "user_left long, user_right long")
+    pairs = social.member_pairs(members, bucket_members=9, contacts=contacts, both="located")
+    want = {
+        (a, b, n, a % 2 == 0 and b == a + 7, a % 3 > 0 and b % 3 > 0)
+        for a in range(40) for b in range(a + 1, 40)
+        if (n := sum(c * 5 <= a and b < c * 5 + 30 for c in range(3)))
+    }
+    rows = [tuple(r) for r in pairs.collect()]
+    assert set(rows) == want and len(rows) == len(want)
+    # Once pairs are made they stay in their task: nothing is shuffled after the lists are unfolded.
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("Generate explode")]
+
+
 def test_zone_counts_with_fill(spark):
     rows = []
     for i, d in enumerate(["2024-01-29", "2024-02-01", "2024-02-05", "2024-12-30", "2025-01-29"]):
