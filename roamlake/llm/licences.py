@@ -1,19 +1,21 @@
 """Licence notices in texts, by a trained classifier of paragraphs.
 
-Every paragraph is scored by a sparse logistic regression on word n-grams, one class for each
-family of licences and one for everything else.  A family is reported only when its chance
-passes a threshold calibrated on paragraphs without a notice, and when the paragraph shares
-enough word pairs with one of the family's templates.  All work is done by DataFrame
-operations.
+Every paragraph is scored by a logistic regression on word pairs, one class for each family of
+licences and one for everything else.  Only pairs that a template holds tell families apart, so
+a paragraph is described by these and by how many other words it has.  Few descriptions differ,
+so they are counted, and the classifier learns from all paragraphs of a corpus.  A family is
+reported only when its chance passes a threshold calibrated on all paragraphs without a notice,
+and when the paragraph shares enough word pairs with one of the family's templates.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,8 +85,8 @@ STATED = (
     "(?i)licen[cs]e|copyright|creative commons|permission is hereby|redistribut|rights (are )?reserved|rechte vorbehalten"
     "|droits réservés|derechos reservados|prior written permission"
 )
-#: Buckets of n-grams, and paragraphs without a notice that training and calibration use.
-BUCKETS, UNKNOWN_PARAGRAPHS = 1 << 14, 4_000
+#: Steps in which chances are counted for each factor e by which they come nearer to 1.
+STEPS = 100
 #: Share of paragraphs without a notice that may pass the threshold.
 FALSE_ALARMS = 0.0005
 #: Least share of a template's or a paragraph's word pairs that must be common to both.
@@ -99,7 +101,7 @@ class LicenceModel:
 
 def words(text: Column) -> Column:
     """Lower-case words of letters and digits; none for a null."""
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
 def pairs(tokens: Column) -> Column:
@@ -111,17 +113,10 @@ def paragraphs(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """`docs` with a row for each line of its text that holds a word: (..., paragraph, __tokens)."""
     lines = F.split(F.coalesce(text_col, F.lit("")), r"\n")
     found = docs.drop("paragraph", "line").select("*", F.posexplode(lines).alias("paragraph", "line"))
-    return found.withColumn("__tokens", words(F.col("line"))).where("size(__tokens) > 0")
+    return found.where(F.col("line").rlike(r"[\p{L}\p{N}]")).withColumn("__tokens", words(F.col("line")))
 
 
-def _with_grams(rows: DataFrame) -> DataFrame:
-    grams = F.concat("__tokens", pairs(F.col("__tokens")))
-    return HashingTF(inputCol="__grams", outputCol="__features", numFeatures=BUCKETS, binary=True).transform(
-        rows.withColumn("__grams", grams)
-    )
-
-
-def _examples(spark) -> DataFrame:
+def _examples() -> list[tuple[int, list[str]]]:
     """Templates whole, without their beginnings or ends, and within other words."""
     rows = []
     for label, family in enumerate(FAMILIES):
@@ -129,29 +124,56 @@ def _examples(spark) -> DataFrame:
             tokens = template.split()
             for drop in range(max(1, min(4, len(tokens) - 4))):
                 rows += [(label, tokens[drop:]), (label, tokens[: len(tokens) - drop]), (label, ["copyright", "2020", *tokens[drop:]])]
-    return spark.createDataFrame(rows, "label int, __tokens array<string>")
+    return rows
+
+
+KNOWN_WORDS = sorted({word for _, tokens in _examples() for word in tokens})
+KNOWN_PAIRS = sorted({f"{a} {b}" for _, tokens in _examples() for a, b in zip(tokens, tokens[1:], strict=False)})
+#: How many words of a paragraph are in no template, by powers of two.
+OTHER_WORDS = [f"others {power}" for power in range(32)]
+
+
+def _with_grams(rows: DataFrame) -> DataFrame:
+    """`rows` with __grams: the templates' word pairs in __tokens, passing over words that no
+    template holds, and the number of these by its power of two."""
+    known = F.filter("__tokens", lambda word: word.isin(KNOWN_WORDS))
+    rows = rows.withColumn("__known", known)
+    others = F.floor(F.log2(F.size("__tokens") - F.size("__known") + F.lit(1)))
+    held = F.array_distinct(F.filter(pairs(F.col("__known")), lambda pair: pair.isin(KNOWN_PAIRS)))
+    grams = F.concat(F.array_sort(held), F.array(F.concat(F.lit("others "), others.cast("string"))))
+    return rows.withColumn("__grams", grams).drop("__known")
 
 
 def train_licences(docs: DataFrame, text_col: str = "text") -> LicenceModel:
-    """Fit the classifier on the templates and on paragraphs of `docs` without a notice.
+    """Fit the classifier on the templates and on all paragraphs of `docs` without a notice, and
+    calibrate the threshold on all of these.
 
-    The latter are at most `UNKNOWN_PARAGRAPHS`, from documents chosen by a hash of their
-    text; half of them calibrate the threshold.
+    Templates and paragraphs weigh the same, however many paragraphs there are.
     """
-    spark = docs.sparkSession
-    turn = F.xxhash64(text_col)
-    some = docs.select(text_col).where(F.length(text_col) > 0).orderBy(turn).limit(UNKNOWN_PARAGRAPHS // 4)
-    stated = F.col("line").rlike(STATED)
-    plain = paragraphs(some, text_col).where(~stated).select("__tokens").limit(UNKNOWN_PARAGRAPHS)
-    plain = plain.withColumn("label", F.lit(UNKNOWN)).withColumn("fold", F.pmod(F.xxhash64("__tokens"), F.lit(2)))
-    rows = _examples(spark).unionByName(plain.where("fold = 0").drop("fold"))
-    regression = LogisticRegression(featuresCol="__features", labelCol="label", family="multinomial", regParam=0.001, maxIter=40,
-                                    probabilityCol="__chances", predictionCol="__family", rawPredictionCol="__raw")
-    classifier = regression.fit(_with_grams(rows))
+    plain = paragraphs(docs.select(text_col), text_col).where(~F.col("line").rlike(STATED))
+    plain = _with_grams(plain).groupBy("__grams").agg(F.count("*").alias("n")).persist()
+    total = plain.agg(F.sum("n")).first()[0] or 0
+    examples = _examples()
+    known = _with_grams(docs.sparkSession.createDataFrame(examples, "label int, __tokens array<string>"))
+    rows = known.select("label", "__grams", F.lit(1 / len(examples)).alias("weight")).unionByName(
+        plain.select(F.lit(UNKNOWN).alias("label"), "__grams", (F.col("n") / F.lit(max(total, 1))).alias("weight"))
+    )
+    grams = CountVectorizerModel.from_vocabulary(KNOWN_PAIRS + OTHER_WORDS, inputCol="__grams", outputCol="__features", binary=True)
+    regression = LogisticRegression(featuresCol="__features", labelCol="label", weightCol="weight", family="multinomial", regParam=0.001,
+                                    maxIter=40, probabilityCol="__chances", predictionCol="__family", rawPredictionCol="__raw")
+    classifier = PipelineModel([grams, regression.fit(grams.transform(rows))])
     chance = F.array_max(F.slice(vector_to_array("__chances"), 1, UNKNOWN))
-    false = classifier.transform(_with_grams(plain.where("fold = 1"))).select(chance.alias("chance"))
-    level = false.approxQuantile("chance", [1 - FALSE_ALARMS], 0.0001)
-    return LicenceModel(classifier, max(0.3, *level) if level else 0.3)
+    # A double nearest to 1 is 37 factors e away from it, so there are few steps to count.
+    step = F.coalesce(F.floor(-F.log(1 - chance) * STEPS), F.lit(37 * STEPS))
+    steps = classifier.transform(plain).groupBy(step.alias("step")).agg(F.sum("n").alias("n")).orderBy(F.desc("step")).collect()
+    plain.unpersist()
+    threshold, passed = 0.3, 0
+    for row in steps:
+        passed += row["n"]
+        if passed > FALSE_ALARMS * total:
+            threshold = max(threshold, 1 - math.exp(-(row["step"] + 1) / STEPS))
+            break
+    return LicenceModel(classifier, threshold)
 
 
 def _overlap(own: Column) -> Column:
@@ -178,7 +200,9 @@ def licence_notices(docs: DataFrame, model: LicenceModel, text_col: str = "text"
     """
     kept = [c for c in docs.columns if c not in {text_col, "paragraph", "line", "licence", "chance", "overlap"}]
     lines = paragraphs(docs.select(*kept, text_col), text_col).drop(text_col, "line")
-    scored = model.classifier.transform(_with_grams(lines))
+    scored = model.classifier.transform(_with_grams(lines)).select(*kept, "paragraph", "__tokens", "__family", "__chances")
+    # Spark moves filters below the columns they ask for, and computes those again for each; a generator stops that.
+    scored = scored.select(*kept, "paragraph", "__tokens", F.inline(F.array(F.struct("__family", "__chances"))))
     chance = F.get(vector_to_array("__chances"), F.col("__family").cast("int"))
     found = scored.where(F.col("__family") < UNKNOWN).withColumn("chance", chance).where(F.col("chance") >= model.threshold)
     found = found.withColumn("overlap", _overlap(pairs(F.col("__tokens")))).where(F.col("overlap") >= LEAST_OVERLAP)

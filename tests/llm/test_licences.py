@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from roamlake.llm.licences import licence_notices, train_licences
 
 KIND = "doc_id long, text string, licence int, line int"
@@ -44,3 +46,14 @@ def test_reserved_rights_are_found_where_many_documents_state_them(spark):
     docs = spark.createDataFrame(rows, KIND).repartition(3)
     got = licence_notices(docs, train_licences(docs)).collect()
     assert sorted((r.doc_id, r.paragraph, r.licence) for r in got) == [(i, 5, "All rights reserved") for i in range(0, 150, 3)]
+
+
+def test_every_document_takes_part_in_training(spark):
+    # Made-up lines that read like a notice but are none, all in documents whose texts hash high.
+    rng = random.Random(3)
+    texts = [plain_text(rng) for _ in range(3000)] + [f"Released under the MIT bridge {i}" for i in range(200)]
+    made = spark.createDataFrame([(i, t, 0, 0) for i, t in enumerate(texts)], KIND)
+    docs = made.where((F.xxhash64("text") > 0) == (F.col("doc_id") >= 3000)).repartition(3).persist()
+    notice = spark.createDataFrame([(9000, "Released under the MIT License.", 0, 0)], KIND)
+    got = licence_notices(docs.unionByName(notice), train_licences(docs)).collect()
+    assert [(r.doc_id, r.licence) for r in got] == [(9000, "MIT")]
