@@ -68,3 +68,10 @@ def test_blocks_stay_near_their_size_with_bursts_and_far_off_dates(spark):
     ).union(spark.sql("select 1L, -1L, timestamp_ntz'1970-01-02 00:00:00'"))
     sizes = [r["count"] for r in with_blocks(rows, "user_id", "time_utc", 500).groupBy("_blk").count().collect()]
     assert sum(sizes) == 5001 and max(sizes) <= 600
+
+
+@pytest.mark.parametrize("block_rows", [1, 2, 10**9])
+def test_repeated_rows_of_an_event_count_once(spark, block_rows):
+    trk = _track(spark)
+    once, thrice = (trajectory.city_stays(t, block_rows) for t in (trk, trk.unionByName(trk).unionByName(trk)))
+    assert sorted(thrice.collect()) == sorted(once.collect())
