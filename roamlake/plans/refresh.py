@@ -14,7 +14,7 @@ from roamlake.plans import marts
 from roamlake.schemas import EVENT_COLUMNS
 from roamlake.session import cut_lineage
 from roamlake.sources.dedup import latest_per_event
-from roamlake.sources.merge import merge_city_changes, merge_event_delta
+from roamlake.sources.merge import merge_city_changes, merge_event_delta, merge_into_current
 from roamlake.sources.sinks import new_version, publish
 from roamlake.sources.tables import read_cities, read_city_changes, read_delta, read_events, table_path
 
@@ -45,9 +45,18 @@ def rebuild_marts(events: DataFrame, cities: DataFrame, out_root: str, processed
     A rerun publishes new versions, so nothing is appended and a stopped run
     leaves the previous marts current.
     """
-    run = new_version()
     towns = TownIndex(cities)
-    events = cut_lineage(towns.nearest(events), "events")
+    return publish_marts(cut_lineage(in_towns(events, towns), "events"), towns, out_root, processed_at)
+
+
+def in_towns(events: DataFrame, towns: TownIndex) -> DataFrame:
+    """Events with what the marts need of their nearest town: its name and time zone."""
+    return towns.nearest(events).drop("distance_km")
+
+
+def publish_marts(events: DataFrame, towns: TownIndex, out_root: str, processed_at=None) -> dict[str, str]:
+    """Build and publish the three marts of a written table of events in their towns."""
+    run = new_version()
     built = [
         ("user_profile", lambda: marts.user_profile_from_track(trajectory.track_of_zoned(events))),
         ("zone_events", lambda: zones.zone_table(zones.weekly_counts(events, zone="city"))),
@@ -75,20 +84,24 @@ def refresh_next_day(spark: SparkSession, lake_dir: str, store: str, out_root: s
     """Apply a day's landing of events and town changes, rebuild the three marts, and report per
     mart how many rows it had and has, and how many were added, removed, changed or not.
 
-    The merged events and towns are published under ``store`` as ``events_merged`` and
-    ``cities_merged``, and the marts are built from these tables.  The marts of the lake before
+    The merged events, with their towns, and the merged towns are published under ``store`` as
+    ``events_merged`` and ``cities_merged``, and the marts are built from these tables.  The landing
+    is merged into the events that the marts before it were built from, so the feed is shuffled once.  The marts of the lake before
     the landing are published first, so the versions compared are both whole.  Applying the same
     landing again gives the same marts.
     """
     raw = read_events(spark, table_path(lake_dir, "geo_events"))
     cities = read_cities(spark, table_path(lake_dir, "geo_cities"))
-    before = rebuild_marts(latest_per_event(raw), cities, out_root, processed_at)
+    towns = TownIndex(cities)
+    current = cut_lineage(in_towns(latest_per_event(raw), towns), "events")
+    before = publish_marts(current, towns, out_root, processed_at)
 
     delta = read_delta(spark, table_path(lake_dir, "event_delta"))
     changes = read_city_changes(spark, table_path(lake_dir, "city_changes"))
-    events = spark.read.parquet(publish(merge_event_delta(raw, delta), f"{store}/events_merged"))
-    towns = spark.read.parquet(publish(merge_city_changes(cities, changes), f"{store}/cities_merged"))
-    after = rebuild_marts(events, towns, out_root, processed_at)
+    towns = TownIndex(spark.read.parquet(publish(merge_city_changes(cities, changes), f"{store}/cities_merged")))
+    merged = in_towns(merge_into_current(current, delta), towns)
+    events = spark.read.parquet(publish(merged, f"{store}/events_merged"))
+    after = publish_marts(events, towns, out_root, processed_at)
 
     reports = [
         table_changes(

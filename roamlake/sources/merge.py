@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from roamlake.schemas import CITY_COLUMNS, EVENT_COLUMNS
 
+# Largest number of changed events whose ids are broadcast.
+MAX_BROADCAST_IDS = 5_000_000
+
 
 def merge_event_delta(events: DataFrame, delta: DataFrame) -> DataFrame:
     """Events after applying ``delta``: per event_id the row of the latest
@@ -25,6 +28,19 @@ def merge_event_delta(events: DataFrame, delta: DataFrame) -> DataFrame:
     return top.filter(F.col("op") != "delete").select(*EVENT_COLUMNS)
 
 
+def merge_into_current(current: DataFrame, delta: DataFrame, max_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
+    """As :func:`merge_event_delta`, for a written table with one row per event_id.
+
+    Only the rows that the delta names are merged; all others stay where they are,
+    without a shuffle.  A delta of more than ``max_ids`` events is merged with the whole table.
+    """
+    ids = delta.select("event_id").distinct()
+    if ids.limit(max_ids + 1).count() > max_ids:
+        return merge_event_delta(current, delta)
+    named = merge_event_delta(current.join(F.broadcast(ids), "event_id", "left_semi"), delta)
+    return current.join(F.broadcast(ids), "event_id", "left_anti").select(*EVENT_COLUMNS).unionByName(named)
+
+
 def same_row(cols: list[str], a: str = "a", b: str = "b") -> Column:
     """All ``cols`` equal between aliases ``a`` and ``b``, NULL equal to NULL.
 

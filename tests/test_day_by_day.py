@@ -11,6 +11,7 @@ from roamlake.operators import social, trajectory
 from roamlake.operators.changes import table_changes
 from roamlake.plans import jobs
 from roamlake.schemas import CITY_CHANGE_SCHEMA, CITY_SCHEMA, CLIENT_SCHEMA, DELTA_SCHEMA, EVENT_SCHEMA
+from roamlake.sources.merge import merge_into_current
 from roamlake.sources.sinks import read_published
 from tests.conftest import data_dir
 
@@ -245,3 +246,21 @@ def test_friend_suggestion_list(spark):
         assert sorted(found, key=lambda row: row[1]) == [
             (1, 1, 12, 1, 1), (1, 2, 13, 0, 2), *[(1, rank, rank - 1, 0, 1) for rank in range(3, 11)],
         ]
+
+
+def test_events_that_a_landing_does_not_name_are_not_shuffled(spark, tmp_path):
+    # Event 1 is changed, 2 deleted, 3 left alone and 4 new.
+    def feed(rows, op=None):
+        columns = [F.col(f.name) if f.name in ("event_id", "user_id") else F.lit(None).cast(f.dataType).alias(f.name)
+                   for f in EVENT_SCHEMA.fields if f.name != "ingested_at"]
+        df = spark.createDataFrame(rows, "event_id long, user_id long, day int, op string")
+        return df.select(*columns, F.make_timestamp_ntz(F.lit(2024), F.lit(1), "day", F.lit(0), F.lit(0), F.lit(0)).alias("ingested_at"), "op")
+
+    feed([(1, 10, 1, None), (2, 10, 1, None), (3, 10, 1, None)]).drop("op").write.parquet(str(tmp_path / "current"))
+    current = spark.read.parquet(str(tmp_path / "current"))
+    delta = feed([(1, 11, 2, "upsert"), (2, 10, 2, "delete"), (4, 12, 2, "upsert")])
+    for max_ids in (2, 3):
+        merged = merge_into_current(current, delta, max_ids)
+        assert sorted((r["event_id"], r["user_id"]) for r in merged.collect()) == [(1, 11), (3, 10), (4, 12)]
+    kept = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert kept.index("LeftAnti") < kept.index("Window")
