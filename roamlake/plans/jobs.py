@@ -657,16 +657,18 @@ def raw_event_ingest(spark: SparkSession, lake_dir: str) -> DataFrame:
 def user_profile_incremental(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The published user profile after the delta, recomputing only users the delta touches.
 
-    A lake without a published profile gets one first.
+    A lake without a published profile gets one first, and the track made for it serves the refresh too.
     """
     from roamlake.plans.refresh import refresh_profile
 
     raw, delta = _raw(spark, lake_dir), _delta(spark, lake_dir)
     towns = towns_of(spark, lake_dir)
     profile = f"{store_of(spark, lake_dir)}/user_profile"
+    track = None
     if current_version(spark, profile) is None:
-        publish(marts.user_profile(latest_per_event(raw), towns), profile)
-    return _published(refresh_profile(read_published(spark, profile), raw, delta, towns), lake_dir, "user_profile")
+        track = cut_lineage(trajectory.track(latest_per_event(raw), towns), "track")
+        publish(marts.user_profile_from_track(track), profile)
+    return _published(refresh_profile(read_published(spark, profile), raw, delta, towns, track), lake_dir, "user_profile")
 
 
 def daily_mart_refresh(spark: SparkSession, lake_dir: str, out_root: str | None = None, processed_at=None) -> DataFrame:

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from roamlake.operators import trajectory, zones
 from roamlake.operators.changes import table_changes
+from roamlake.operators.sequence import broadcast_if_few
 from roamlake.operators.spatial import TownIndex
 from roamlake.plans import marts
 from roamlake.schemas import EVENT_COLUMNS
 from roamlake.session import cut_lineage
 from roamlake.sources.dedup import latest_per_event
-from roamlake.sources.merge import merge_city_changes, merge_event_delta, merge_into_current
+from roamlake.sources.merge import MAX_BROADCAST_IDS, merge_city_changes, merge_event_delta, merge_into_current
 from roamlake.sources.sinks import new_version, publish
 from roamlake.sources.tables import read_cities, read_city_changes, read_delta, read_events, table_path
 
@@ -112,24 +113,27 @@ def refresh_next_day(spark: SparkSession, lake_dir: str, store: str, out_root: s
     return reduce(DataFrame.unionByName, reports)
 
 
-def affected_users(events: DataFrame, delta: DataFrame) -> DataFrame:
-    """Users whose profile a delta can change: users of the delta rows and the
-    current owners of the delta's event ids."""
-    ids = delta.select("event_id").distinct()
-    owners = events.join(ids, "event_id", "left_semi").select("user_id")
-    return delta.select("user_id").unionByName(owners).distinct()
-
-
-def refresh_profile(before: DataFrame, raw: DataFrame, delta: DataFrame, towns: TownIndex) -> DataFrame:
+def refresh_profile(
+    before: DataFrame, raw: DataFrame, delta: DataFrame, towns: TownIndex, track: DataFrame | None = None
+) -> DataFrame:
     """The profile over the merged events, rebuilding only affected users.
 
-    Unaffected users keep their rows from ``before``.  The owners of the delta's
-    event ids are affected too, so the rows of affected users are all that the
-    delta can change: only they are merged, not the whole history.  All
-    deliveries of an event before the delta must name one user.  Users whose
-    located events were all deleted drop out.
+    Affected are the users of the delta's rows and those of earlier deliveries of
+    its events; all others keep their rows from ``before``.  Only events that the
+    delta names are merged.  The other events of affected users are taken from
+    ``track``, the written track of ``raw``, if the caller has it, else from the
+    feed; then all deliveries of an event before the delta must name one user.
+    Users whose located events were all deleted drop out.
     """
-    users = cut_lineage(affected_users(raw, delta), "users")
-    mine = merge_event_delta(raw.join(users, "user_id", "left_semi"), delta)
+    ids = broadcast_if_few(delta.select("event_id").distinct(), MAX_BROADCAST_IDS)
+    named = cut_lineage(raw.join(ids, "event_id", "left_semi"), "named")
+    users = cut_lineage(delta.select("user_id").unionByName(named.select("user_id")).distinct(), "users")
+    users = broadcast_if_few(users, MAX_BROADCAST_IDS)
+
+    others = (raw if track is None else track).join(users, "user_id", "left_semi").join(ids, "event_id", "left_anti")
+    if track is None:
+        others = trajectory.track(latest_per_event(others), towns)
+    merged = trajectory.track(merge_event_delta(named, delta), towns)
+    theirs = cut_lineage(others.unionByName(merged), "track")
     kept = before.join(users, "user_id", "left_anti")
-    return kept.unionByName(marts.user_profile(mine, towns))
+    return kept.unionByName(marts.user_profile_from_track(theirs))
